@@ -101,7 +101,7 @@ def test_edge_pages(spark):
     rows = [("carts", dt.date(2024, 5, 17), b, 1, "u", t, s, body, None)
             for b, s, body, _ in EDGE_PAGES]
     rows.append(("carts", dt.date(2024, 5, 17), 2, 1, "u", t, 500, "oops", None))  # earlier retry
-    rows[1] = rows[1][:3] + (2,) + rows[1][4:]
+    rows = [r[:3] + (2,) + r[4:] if r[2] == 2 and r[6] == 200 else r for r in rows]
     df = spark.createDataFrame(rows, schema)
     from pyspark.sql import types as T
     carts_schema = T.StructType([
