@@ -117,3 +117,35 @@ def test_edge_pages(spark):
             for r in responses.envelope_unnest(judged).collect()}
     assert recs[(2, 1)] == {"id": 11, "total": Decimal("1.1")}
     assert recs[(2, 0)] == {"id": 12, "userId": 1}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_landed_lines_and_files_match_brute_force(spark, scale):
+    from tests.brute_json import line_verdict
+    from userpulse.plans import landing as L
+    folder = data_dir(scale)
+    cols = _columns(spark, folder)
+    rows = spark.read.parquet(f"{folder}/landed_lines.parquet").collect()
+    expected_lines, files = {}, defaultdict(list)
+    for r in rows:
+        entity = r.path.split("landing/")[1].split("/")[0]
+        v = line_verdict(r.line, cols.get(entity, {}))
+        files[(r.path, r.landed_at)].append((r.line_no, v))
+        if v is not None:
+            expected_lines[(r.path, r.landed_at, r.line_no)] = v
+    got = {(r.path, r.landed_at, r.line_no): r.verdict
+           for r in L.landed_line_parse(spark, folder).collect()}
+    assert got == expected_lines
+    first = {}
+    for (path, at) in files:
+        first[path] = min(first.get(path, at), at)
+    expected_files = {}
+    for (path, at), lines in files.items():
+        judged = sorted((n, v) for n, v in lines if v is not None)
+        bad = [(n, v) for n, v in judged if v != "ok"]
+        verdict = ("duplicate" if at > first[path] else "empty" if not judged
+                   else "rejected" if bad else "ok")
+        expected_files[(path, at)] = (len(judged), len(bad), verdict, bad[0][1] if bad else None)
+    got_files = {(r.path, r.landed_at): (r.lines, r.bad_lines, r.verdict, r.first_problem)
+                 for r in L.landed_file_validation(spark, folder).collect()}
+    assert got_files == expected_files
