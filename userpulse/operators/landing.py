@@ -33,17 +33,23 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\s+$", "")
 
 
-def parsed_lines(lines: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+def parsed_lines(lines: DataFrame, catalog: DataFrame | None = None,
+                 keep_blank: bool = False) -> DataFrame:
     """Non-blank lines with entity, the parsed `value` (VARIANT), `record` (the object's
-    fields, null unless one JSON object) and, given a catalog, `verdict`."""
-    cleaned = lines.withColumn("_text", clean_line(F.col("line"))).where(F.col("_text") != "")
+    fields, null unless one JSON object) and, given a catalog, `verdict`.
+
+    With `keep_blank`, blank lines stay too, flagged by `blank` (their verdict is null)."""
+    cleaned = lines.withColumn("_text", clean_line(F.col("line")))
+    cleaned = (cleaned.withColumn("blank", F.col("_text") == "") if keep_blank
+               else cleaned.where(F.col("_text") != ""))
     out = (cleaned.withColumn("entity", path_entity(F.col("path")))
            .withColumn("value", F.try_parse_json("_text"))
            .withColumn("record", J.as_object(F.col("value"))))
     if catalog is None:
         return out.drop("_text")
     columns = F.coalesce(F.col("columns"), F.create_map().cast("map<string,string>"))
-    verdict = (F.when(F.col("record").isNull(), "malformed")
+    verdict = (F.when(F.col("_text") == "", F.lit(None).cast("string"))
+               .when(F.col("record").isNull(), "malformed")
                .otherwise(F.coalesce(J.record_problem(F.col("record"), columns), F.lit("ok"))))
     return (out.join(F.broadcast(catalog), "entity", "left")
             .withColumn("verdict", verdict).drop("_text", "columns"))
@@ -66,27 +72,30 @@ def landed_file_validation(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     non-blank line), 'rejected' (a bad line), 'ok'. first_problem is the verdict of
     the lowest-numbered bad line.
     """
-    judged = parsed_lines(lines, catalog)
-    bad = F.col("verdict") != "ok"
-    per_file = judged.groupBy("path", "landed_at").agg(
-        F.count(F.lit(1)).alias("lines"),
+    judged = parsed_lines(lines, catalog, keep_blank=True)
+    bad = ~F.col("blank") & (F.col("verdict") != "ok")
+    per_landing = judged.groupBy("path", "landed_at").agg(
+        F.count_if(~F.col("blank")).alias("lines"),
         F.count_if(bad).alias("bad_lines"),
-        F.min(F.when(bad, F.struct("line_no", "verdict"))).alias("_first"))
-    landings = lines.select("path", "landed_at").distinct()
+        F.min(F.when(bad, F.struct("line_no", "verdict"))).alias("first"))
+    return file_verdicts(per_landing)
+
+
+def file_verdicts(per_landing: DataFrame) -> DataFrame:
+    """Verdicts from per-landing counts (path, landed_at, lines, bad_lines, first).
+
+    The window is per path over landings (one row each), never over lines.
+    """
     earlier = F.min("landed_at").over(Window.partitionBy("path"))
-    out = (landings.join(per_file, ["path", "landed_at"], "left")
-           .withColumn("_first_landing", earlier))
-    lines_n = F.coalesce(F.col("lines"), F.lit(0))
-    bad_n = F.coalesce(F.col("bad_lines"), F.lit(0))
     verdict = (F.when(F.col("landed_at") > F.col("_first_landing"), "duplicate")
-               .when(lines_n == 0, "empty")
-               .when(bad_n > 0, "rejected")
+               .when(F.col("lines") == 0, "empty")
+               .when(F.col("bad_lines") > 0, "rejected")
                .otherwise("ok"))
-    return out.select(
+    return per_landing.withColumn("_first_landing", earlier).select(
         path_entity(F.col("path")).alias("entity"), "path", "landed_at",
         path_run_date(F.col("path")).alias("run_date"),
-        lines_n.alias("lines"), bad_n.alias("bad_lines"), verdict.alias("verdict"),
-        F.col("_first.verdict").alias("first_problem"))
+        "lines", "bad_lines", verdict.alias("verdict"),
+        F.col("first.verdict").alias("first_problem"))
 
 
 def late_landing_report(lines: DataFrame) -> DataFrame:
