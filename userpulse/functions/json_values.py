@@ -32,11 +32,8 @@ def as_array(value: Column) -> Column:
     return F.try_variant_get(value, "$", ARRAY)
 
 
-def json_kind(value: Column) -> Column:
-    """JSON type of a VARIANT value: 'array', 'boolean', 'integer' (a number without a
-    fraction), 'null', 'number' (with a fraction), 'object' or 'string'. A missing
-    value (SQL null) gives null."""
-    schema = F.schema_of_variant(value)
+def kind_from_schema(schema: Column, value: Column) -> Column:
+    """JSON type from the `schema_of_variant` text of `value` (see `json_kind`)."""
     as_double = F.try_variant_get(value, "$", "double")
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(schema == "VOID", "null")
@@ -50,12 +47,28 @@ def json_kind(value: Column) -> Column:
             .otherwise("number"))
 
 
-def fits(column_kind: Column, value: Column) -> Column:
-    """Whether a table column of `column_kind` (see `userpulse.model.column_kind`) can
-    hold the JSON `value`: null fits anything; text never fits a number or boolean;
-    a fraction never fits an integer; objects and arrays never fit a scalar; a scalar
-    never fits a list or struct."""
-    kind = json_kind(value)
+def json_kind(value: Column) -> Column:
+    """JSON type of a VARIANT value: 'array', 'boolean', 'integer' (a number without a
+    fraction), 'null', 'number' (with a fraction), 'object' or 'string'. A missing
+    value (SQL null) gives null."""
+    return kind_from_schema(F.schema_of_variant(value), value)
+
+
+def typed_fields(record: Column) -> Column:
+    """map<string, struct<kind, v>>: each field of a record with its JSON type.
+
+    Higher-order functions get no common-subexpression elimination, so the type of
+    each value is computed once here and then only read.
+    """
+    with_schema = F.transform_values(
+        record, lambda k, v: F.struct(F.schema_of_variant(v).alias("s"), v.alias("v")))
+    return F.transform_values(
+        with_schema, lambda k, sv: F.struct(kind_from_schema(sv["s"], sv["v"]).alias("kind"),
+                                            sv["v"].alias("v")))
+
+
+def fits_kind(column_kind: Column, kind: Column, value: Column) -> Column:
+    """Whether a column of `column_kind` can hold a JSON value of type `kind` (see `fits`)."""
     scalar = kind.isin("string", "integer", "number", "boolean")
     return (F.when(kind == "null", True)
             .when(column_kind == "string", scalar)
@@ -70,6 +83,14 @@ def fits(column_kind: Column, value: Column) -> Column:
             .otherwise(True))
 
 
+def fits(column_kind: Column, value: Column) -> Column:
+    """Whether a table column of `column_kind` (see `userpulse.model.column_kind`) can
+    hold the JSON `value`: null fits anything; text never fits a number or boolean;
+    a fraction never fits an integer; objects and arrays never fit a scalar; a scalar
+    never fits a list or struct."""
+    return fits_kind(column_kind, json_kind(value), value)
+
+
 def integer_id(record: Column) -> Column:
     """The record's `id` as BIGINT when it is present, non-null and a whole number that
     fits a long; otherwise null. `record` is a map<string, variant>."""
@@ -84,8 +105,10 @@ def record_problem(record: Column, columns: Column) -> Column:
     object) and `columns` a map<string, string> of column name to kind.
     Problems, in order: 'missing_id', 'bad_type', 'extra_field'.
     """
-    bad_type = F.exists(F.map_entries(record), lambda kv: F.map_contains_key(columns, kv["key"])
-                        & ~fits(F.try_element_at(columns, kv["key"]), kv["value"]))
+    typed = typed_fields(record)
+    bad_type = F.exists(F.map_entries(typed), lambda kv: F.map_contains_key(columns, kv["key"])
+                        & ~fits_kind(F.try_element_at(columns, kv["key"]),
+                                     kv["value"]["kind"], kv["value"]["v"]))
     extra = F.exists(F.map_keys(record), lambda k: ~F.map_contains_key(columns, k))
     return (F.when(record.isNull() | integer_id(record).isNull(), "missing_id")
             .when(bad_type, "bad_type")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from userpulse.functions import json_values as J
 from userpulse.model import LANDED_RECORD_FIELDS
 from userpulse.operators.audits import deadline_micros
+from userpulse.session import spread_for_cpu
 
 
 def path_entity(path: Column) -> Column:
@@ -39,7 +40,8 @@ def parsed_lines(lines: DataFrame, catalog: DataFrame | None = None,
     fields, null unless one JSON object) and, given a catalog, `verdict`.
 
     With `keep_blank`, blank lines stay too, flagged by `blank` (their verdict is null)."""
-    cleaned = lines.withColumn("_text", clean_line(F.col("line")))
+    cleaned = (lines if lines.isStreaming else spread_for_cpu(lines)).withColumn(
+        "_text", clean_line(F.col("line")))
     cleaned = (cleaned.withColumn("blank", F.col("_text") == "") if keep_blank
                else cleaned.where(F.col("_text") != ""))
     out = (cleaned.withColumn("entity", path_entity(F.col("path")))

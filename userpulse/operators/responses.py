@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from userpulse.functions import json_values as J
 from userpulse.model import column_kinds
+from userpulse.session import spread_for_cpu
 
 VERDICT_ORDER = ["bad_status", "malformed", "missing_collection", "empty", "missing_id",
                  "bad_type", "extra_field", "ok"]
@@ -85,7 +86,7 @@ def judge_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def judged_batches(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every batch judged on its highest attempt (all columns of that attempt kept)."""
-    return judge_pages(final_attempts(responses), catalog)
+    return judge_pages(spread_for_cpu(final_attempts(responses), always=True), catalog)
 
 
 def response_validation(judged: DataFrame) -> DataFrame:
