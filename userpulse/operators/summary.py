@@ -2,7 +2,7 @@
 
 Two summaries share one output shape (see `userpulse.model.SUMMARY_COLUMNS`):
 
-* `user_activity_summary` is the summary as the original daily SQL computes it: users
+* `user_activity_summary` is the summary as the daily job's SQL is written: users
   left-joined to carts, then posts, then todos, and grouped by (id, firstName, lastName).
   Chained one-to-many joins multiply the measures ("fan-out"), and a user without todos
   still gets one pending todo from the join padding. Those results are kept on purpose.
