@@ -6,15 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def high(df: DataFrame, column: str) -> Column:
-    """True when `column` is above its mean among the rows of `df` where it is positive.
+def high_flags(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """For each column, true when its value is above its mean among the rows of `df`
+    where it is positive.
 
     Evaluated exactly as x * n > s, with n and s the count and sum of the positive
-    values, so no division rounds. n and s come from one scalar subquery each (a
-    one-row global aggregate with map-side partial sums), not from an unpartitioned
+    values, so no division rounds. All counts and sums come from one scalar subquery
+    (a one-row global aggregate with map-side partial sums), not from an unpartitioned
     window or a cross join. Null is never high.
     """
-    positive = df.where(F.col(column) > 0)
-    n = positive.select(F.count(F.lit(1))).scalar()
-    s = positive.select(F.sum(column)).scalar()
-    return F.coalesce(F.col(column).isNotNull() & (F.col(column) * n > s), F.lit(False))
+    stats = df.agg(*[F.struct(F.count_if(F.col(c) > 0).alias("n"),
+                              F.sum(F.when(F.col(c) > 0, F.col(c))).alias("s")).alias(c)
+                     for c in columns])
+    row = stats.select(F.struct(*columns).alias("_stats")).scalar()
+    flags = {}
+    for c in columns:
+        n, s = row[c]["n"], row[c]["s"]
+        flags[c] = F.coalesce(F.col(c).isNotNull() & (F.col(c) * n > s), F.lit(False))
+    return flags
+
+
+def high(df: DataFrame, column: str) -> Column:
+    """`high_flags` for a single column."""
+    return high_flags(df, [column])[column]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from userpulse.functions.thresholds import high
+from userpulse.functions.thresholds import high, high_flags
 from userpulse.model import MONEY, SUMMARY_KEY
 
 
@@ -77,8 +77,9 @@ def shopping_segments(totals: DataFrame) -> DataFrame:
     """Purchase volume x purchase value, high or low against the buyers' mean, plus non-buyers."""
     no_amount = F.col("total_amount").isNull() | (F.col("total_amount") == 0)
     no_quantity = F.col("total_quantity").isNull() | (F.col("total_quantity") == 0)
-    volume = F.when(high(totals, "total_quantity"), "high").otherwise("low")
-    value = F.when(high(totals, "total_amount"), "high").otherwise("low")
+    flags = high_flags(totals, ["total_quantity", "total_amount"])
+    volume = F.when(flags["total_quantity"], "high").otherwise("low")
+    value = F.when(flags["total_amount"], "high").otherwise("low")
     segment = (F.when(no_amount & no_quantity, F.lit("non_buyer"))
                .otherwise(F.concat(volume, F.lit("_volume_"), value, F.lit("_value"))))
     return totals.select(*SUMMARY_KEY, "total_quantity", "total_amount", segment.alias("segment"))
@@ -96,11 +97,12 @@ def task_efficiency(totals: DataFrame) -> DataFrame:
 
 
 def _activity_flags(totals: DataFrame) -> DataFrame:
+    flags = high_flags(totals, ["total_amount", "total_reactions", "completed_todos"])
     return totals.select(
         *SUMMARY_KEY, "total_amount",
-        high(totals, "total_amount").alias("high_amount"),
-        high(totals, "total_reactions").alias("high_reactions"),
-        high(totals, "completed_todos").alias("high_completed"),
+        flags["total_amount"].alias("high_amount"),
+        flags["total_reactions"].alias("high_reactions"),
+        flags["completed_todos"].alias("high_completed"),
     )
 
 

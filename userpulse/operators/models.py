@@ -37,10 +37,10 @@ def cluster_features(totals: DataFrame) -> DataFrame:
         for i, c in enumerate(CLUSTER_FEATURES)])
     stats = logged.agg(*[F.avg(f"_l{i}").alias(f"m{i}") for i in range(len(CLUSTER_FEATURES))],
                        *[F.stddev_pop(f"_l{i}").alias(f"s{i}") for i in range(len(CLUSTER_FEATURES))])
+    row = stats.select(F.struct(*stats.columns).alias("_stats")).scalar()
     out = []
     for i in range(len(CLUSTER_FEATURES)):
-        m = stats.select(f"m{i}").scalar()
-        s = stats.select(f"s{i}").scalar()
+        m, s = row[f"m{i}"], row[f"s{i}"]
         out.append(F.when(s > 0, (F.col(f"_l{i}") - m) / s).otherwise(F.lit(0.0)).alias(f"f{i}"))
     return logged.select(*SUMMARY_KEY, *out)
 

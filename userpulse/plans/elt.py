@@ -68,6 +68,13 @@ def run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, source
             incremental: bool = False, run_id: str | None = None,
             on_step: Callable[[str], None] | None = None) -> DataFrame:
     """Run the ELT once over `api_responses`; returns one row per enabled entity."""
+    with wh.pinned():
+        return _run_elt(spark, wh, api_responses, sources, incremental, run_id, on_step)
+
+
+def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sources: DataFrame,
+             incremental: bool, run_id: str | None,
+             on_step: Callable[[str], None] | None) -> DataFrame:
     step = on_step or (lambda name: None)
     run_id = run_id or uuid.uuid4().hex
     ensure_checkpoint_dir(spark)
@@ -81,7 +88,7 @@ def run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, source
     step("quarantined")
     good = responses.ok_records(judged).checkpoint()
     staging.stage_records(good.where(F.col("entity").isin([e for e, _ in enabled])),
-                          wh.path("staging"))
+                          wh.path("staging"), materialize=False)
     step("staged")
     finished = {r.entity for r in wh.committed_runs(run_id).select("entity").distinct().collect()}
     for entity, raw_table in enabled:
@@ -105,7 +112,7 @@ def run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, source
     step("cursors")
     rebuild_summaries(spark, wh)
     step("summaries")
-    return run_report(spark, wh, judged, run_id, enabled)
+    return run_report(spark, wh, judged, run_id, enabled).checkpoint()
 
 
 def raw_tables(wh: Warehouse) -> dict[str, DataFrame]:
