@@ -95,3 +95,28 @@ def test_late_landings(spark, scale):
     got = {(r.path, _utc(r.landed_at)): (r.run_date, round(r.late_hours, 9), r.duplicate)
            for r in landing.late_landing_report(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_audit(spark, scale):
+    import json
+    folder = data_dir(scale)
+    cols = _columns(spark, folder)
+    raw_ids = {e: {r.id for r in spark.read.parquet(f"{folder}/raw_{e}.parquet").select("id").collect()}
+               for e in ("users", "carts", "posts", "todos")}
+    runs = defaultdict(lambda: {"batches": 0, "ok": 0, "empty": 0, "records": 0, "ids": set()})
+    for b, r in _final_attempts(spark, folder).items():
+        verdict, n = page_verdict(r.entity, r.status, r.body, cols.get(r.entity, {}))
+        run = runs[(r.entity, r.run_date)]
+        run["batches"] += 1
+        run["ok"] += verdict == "ok"
+        run["empty"] += verdict == "empty"
+        if verdict == "ok":
+            ids = [int(x["id"]) for x in json.loads(r.body)[r.entity]]
+            run["records"] += len(ids)
+            run["ids"].update(ids)
+    expected = {k: (v["batches"], v["ok"], v["empty"], v["batches"] - v["ok"] - v["empty"],
+                    v["records"], len(v["ids"]), len(v["ids"] - raw_ids.get(k[0], set())))
+                for k, v in runs.items()}
+    got = {(r.entity, r.run_date): tuple(r)[2:] for r in ingest.load_audit_report(spark, folder).collect()}
+    assert got == expected

@@ -27,13 +27,15 @@ def load_audit_report(judged: DataFrame, records: DataFrame,
         F.count(F.lit(1)).alias("batches"),
         F.count_if(F.col("verdict") == "ok").alias("ok_batches"),
         F.count_if(F.col("verdict") == "empty").alias("empty_batches"))
-    ids = records.select("entity", "run_date", "id").distinct()
-    new_ids = ids.join(raw_ids(tables), ["entity", "id"], "left_anti")
-    rec = records.groupBy("entity", "run_date").agg(F.count(F.lit(1)).alias("records"))
-    idc = ids.groupBy("entity", "run_date").agg(F.count(F.lit(1)).alias("distinct_ids"))
-    newc = new_ids.groupBy("entity", "run_date").agg(F.count(F.lit(1)).alias("new_ids"))
+    # One per-id aggregate feeds the record counts, the distinct ids and the new ids, so
+    # the records are exploded once and the aggregate's shuffle is reused.
+    ids = records.groupBy("entity", "run_date", "id").agg(F.count(F.lit(1)).alias("_n"))
+    rec = ids.groupBy("entity", "run_date").agg(F.sum("_n").alias("records"),
+                                                 F.count(F.lit(1)).alias("distinct_ids"))
+    newc = ids.join(raw_ids(tables), ["entity", "id"], "left_anti").groupBy(
+        "entity", "run_date").agg(F.count(F.lit(1)).alias("new_ids"))
     key = ["entity", "run_date"]
-    return (pages.join(rec, key, "left").join(idc, key, "left").join(newc, key, "left")
+    return (pages.join(rec, key, "left").join(newc, key, "left")
             .select(*key, "batches", "ok_batches", "empty_batches",
                     (F.col("batches") - F.col("ok_batches") - F.col("empty_batches"))
                     .alias("rejected_batches"),
