@@ -42,7 +42,7 @@ def kind_from_schema(schema: Column, value: Column) -> Column:
             .when(schema.startswith("OBJECT"), "object")
             .when(schema.startswith("ARRAY"), "array")
             .when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "integer")
-            .when(schema.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+            .when(schema.startswith("DECIMAL(") & schema.endswith(",0)"), "integer")
             .when(schema.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)), "integer")
             .otherwise("number"))
 

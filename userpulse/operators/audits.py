@@ -20,10 +20,13 @@ def deadline_micros(run_date: Column) -> Column:
     return (day_after * 86_400 + DEADLINE_HOUR_UTC * 3_600) * 1_000_000
 
 
-def load_audit_report(judged: DataFrame, records: DataFrame,
-                      tables: dict[str, DataFrame]) -> DataFrame:
-    """Per entity and run: pages by verdict, records, distinct ids and ids new to the raw table."""
-    pages = judged.groupBy("entity", "run_date").agg(
+def load_audit_report(pages_summary: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per entity and run: pages by verdict, records, distinct ids and ids new to the raw table.
+
+    Reads the compact page summary (`responses.page_summary`), not the bodies.
+    """
+    records = pages_summary.select("entity", "run_date", F.explode("ids").alias("id"))
+    pages = pages_summary.groupBy("entity", "run_date").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count_if(F.col("verdict") == "ok").alias("ok_batches"),
         F.count_if(F.col("verdict") == "empty").alias("empty_batches"))

@@ -142,6 +142,15 @@ def entity_run_gate(responses: DataFrame, judged: DataFrame, sources: DataFrame)
                     (F.coalesce("ok_batches", F.lit(0)) > 0).alias("proceed")))
 
 
+def page_summary(judged: DataFrame) -> DataFrame:
+    """Compact per-page result: entity, run_date, batch_id, requested_at, status, verdict,
+    n_records and `ids` (the record ids of an 'ok' page, in array order). No bodies,
+    so it is cheap to materialise once and reuse for several reports."""
+    ids = F.transform(F.col("records"), lambda v: J.integer_id(J.as_object(v)))
+    return judged.select("entity", "run_date", "batch_id", "requested_at", "status", "verdict",
+                         "n_records", F.when(F.col("verdict") == "ok", ids).alias("ids"))
+
+
 def ok_records(judged: DataFrame) -> DataFrame:
     """One row per element of every 'ok' page: entity, run_date, batch_id, requested_at,
     pos (0-based), id and the element as VARIANT (`value`)."""

@@ -89,8 +89,11 @@ def current_state_upsert(spark: SparkSession, tables_dir: str,
 
 
 def load_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    j = judged(spark, tables_dir)
-    return audits.load_audit_report(j, responses.ok_records(j), raw(spark, tables_dir))
+    """Audit per entity and run. The page summary is materialised once (checkpoint) and
+    feeds every branch of the report."""
+    ensure_checkpoint_dir(spark)
+    pages = responses.page_summary(judged(spark, tables_dir)).checkpoint()
+    return audits.load_audit_report(pages, raw(spark, tables_dir))
 
 
 def freshness_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:

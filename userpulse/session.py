@@ -78,6 +78,6 @@ def spread_for_cpu(df, always: bool = False):
     fewer partitions than cores, so large scans are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if always or df.rdd.getNumPartitions() < cores:
+    if always:
         return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
