@@ -107,12 +107,15 @@ def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sourc
                   batch_ids=pages.select("batch_id"),
                   before_commit=lambda e=entity: step(f"written:{e}"))
         step(f"appended:{entity}")
-    cur = cursors.entity_cursors(judged)
-    replace_table(cur, wh.path("entity_cursors"))
+    cur = cursors.entity_cursors(judged).checkpoint()
+    saved = wh.path("entity_cursors")
+    previous = spark.read.parquet(saved) if wh._fs_exists(f"{saved}/_SUCCESS") else None
+    # Materialise the merge before replacing the table it reads from.
+    replace_table(cursors.merge_cursors(previous, cur).checkpoint(), saved)
     step("cursors")
     rebuild_summaries(spark, wh)
     step("summaries")
-    return run_report(spark, wh, judged, run_id, enabled).checkpoint()
+    return run_report(spark, wh, judged, run_id, enabled, cur).checkpoint()
 
 
 def raw_tables(wh: Warehouse) -> dict[str, DataFrame]:
@@ -127,14 +130,14 @@ def rebuild_summaries(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def run_report(spark: SparkSession, wh: Warehouse, judged: DataFrame, run_id: str,
-               enabled: list[tuple[str, str]]) -> DataFrame:
+               enabled: list[tuple[str, str]], run_cursors: DataFrame) -> DataFrame:
     names = spark.createDataFrame([(e,) for e, _ in enabled], "entity string")
     pages = judged.groupBy("entity").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count_if(F.col("verdict") == "ok").alias("ok_batches"))
     appended = wh.committed_runs(run_id).groupBy("entity").agg(
         F.sum("records").alias("records_appended"))
-    cur = spark.read.parquet(wh.path("entity_cursors")).select("entity", "last_id", "max_id")
+    cur = run_cursors.select("entity", "last_id", "max_id")
     return (names.join(pages, "entity", "left").join(appended, "entity", "left")
             .join(cur, "entity", "left")
             .select("entity",
