@@ -29,9 +29,10 @@ def test_staged_output_reads_back_and_is_replaced(spark, tmp_path):
     one_run = good.where((F.col("entity") == first.entity) & (F.col("run_date") == first.run_date))
     staging.stage_records(one_run, root)
     assert staging.read_staged(spark, root).count() == len(lines)
-    # Lines of one output keep batch_id, pos order.
-    mine = [json.loads(r.value)["id"] for r in spark.read.text(
-        f"{root}/entity={first.entity}/run_date={first.run_date}").collect()]
+    # Lines of one output, part files taken in name order, keep batch_id, pos order.
+    out = tmp_path / "staging" / f"entity={first.entity}" / f"run_date={first.run_date}"
+    mine = [json.loads(line)["id"] for part in sorted(out.glob("part-*"))
+            for line in part.read_text("utf-8").splitlines()]
     expected = [r.id for r in one_run.orderBy("batch_id", "pos").collect()]
     assert mine == expected
 
