@@ -149,3 +149,8 @@ def test_landed_lines_and_files_match_brute_force(spark, scale):
     got_files = {(r.path, r.landed_at): (r.lines, r.bad_lines, r.verdict, r.first_problem)
                  for r in L.landed_file_validation(spark, folder).collect()}
     assert got_files == expected_files
+
+
+def test_strict_validation_raises_on_rejects(spark):
+    with pytest.raises(responses.RejectedPages, match="bad_status"):
+        ingest.response_validation(spark, data_dir("sf0.01"), strict=True)

@@ -94,6 +94,20 @@ def response_validation(judged: DataFrame) -> DataFrame:
                          "n_records")
 
 
+class RejectedPages(ValueError):
+    """Raised by strict validation when some pages were rejected."""
+
+
+def require_no_rejects(judged: DataFrame) -> None:
+    """Strict mode: fail when any page's verdict is neither 'ok' nor 'empty', naming the
+    verdicts and how many pages had each (one small aggregate)."""
+    counts = (judged.where(~F.col("verdict").isin("ok", "empty"))
+              .groupBy("verdict").count().collect())
+    if counts:
+        detail = ", ".join(f"{r.verdict}: {r['count']}" for r in sorted(counts, key=lambda r: r.verdict))
+        raise RejectedPages(f"rejected pages ({detail})")
+
+
 def rejected_responses(judged: DataFrame) -> DataFrame:
     """Batches whose verdict is neither 'ok' nor 'empty', with the raw body and error."""
     return judged.where(~F.col("verdict").isin("ok", "empty")).select(

@@ -29,8 +29,13 @@ def judged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.judged_batches(attempts(spark, tables_dir), catalog(spark, tables_dir))
 
 
-def response_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.response_validation(judged(spark, tables_dir))
+def response_validation(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Verdict of every page. With `strict`, raise `RejectedPages` if any page was rejected
+    (bad status, malformed, missing collection or id, bad type or unknown field)."""
+    j = judged(spark, tables_dir)
+    if strict:
+        responses.require_no_rejects(j)
+    return responses.response_validation(j)
 
 
 def rejected_responses(spark: SparkSession, tables_dir: str,
