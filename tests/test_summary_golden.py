@@ -71,3 +71,18 @@ def test_loading_twice_compounds_as_coded_measures(spark):
     for key, measures in once.items():
         f = factor[key[0]]
         assert twice[key] == tuple(None if m is None else m * f for m in measures)
+
+
+def test_totals_changes(spark):
+    from userpulse.operators.insights import totals_changes
+    users, carts, posts, todos = _tables(spark)
+    before = summary.user_activity_totals(users, carts, posts, todos)
+    # Made-up next-day rows: a new cart for user 4 and a new user 7.
+    more_carts = carts.unionByName(spark.createDataFrame(
+        [(18, 4, 1, 1, D("5.00"))], carts.schema))
+    more_users = users.unionByName(spark.createDataFrame([(7, "Gus", None)], users.schema))
+    after = summary.user_activity_totals(more_users, more_carts, posts, todos)
+    got = {tuple(r)[:4]: (r.total_amount_before, r.total_amount_after, r.total_amount_change)
+           for r in totals_changes(before, after).collect()}
+    assert got == {(4, "Di", "Fox", "changed"): (None, D("5.00"), D("5.00")),
+                   (7, "Gus", None, "new"): (None, None, 0)}

@@ -147,3 +147,30 @@ def dashboard_metrics(totals: DataFrame) -> DataFrame:
         F.when(F.col("total_todos") != 0,
                F.col("completed_todos").cast("double") / F.col("total_todos").cast("double")),
     )
+
+
+def totals_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per user identity present in either snapshot of the documented totals: the
+    measures before and after and their change, for identities whose measures changed
+    or that appeared or disappeared. Keys compare null-safely."""
+    measures = ["total_amount", "post_count", "total_todos", "completed_todos"]
+    b = before.select(*SUMMARY_KEY, *[F.col(m).alias(f"{m}_before") for m in measures],
+                      F.lit(True).alias("_in_before"))
+    a = after.select(*[F.col(k).alias(f"_{k}") for k in SUMMARY_KEY],
+                     *[F.col(m).alias(f"{m}_after") for m in measures],
+                     F.lit(True).alias("_in_after"))
+    cond = [b[k].eqNullSafe(a[f"_{k}"]) for k in SUMMARY_KEY]
+    joined = b.join(a, cond, "full")
+    changed = F.lit(False)
+    for m in measures:
+        changed = changed | ~F.col(f"{m}_before").eqNullSafe(F.col(f"{m}_after"))
+    status = (F.when(F.col("_in_before").isNull(), "new")
+              .when(F.col("_in_after").isNull(), "gone")
+              .otherwise("changed"))
+    return joined.where(F.col("_in_before").isNull() | F.col("_in_after").isNull() | changed) \
+        .select(*[F.coalesce(F.col(k), F.col(f"_{k}")).alias(k) for k in SUMMARY_KEY],
+                status.alias("status"),
+                *[c for m in measures for c in (
+                    F.col(f"{m}_before"), F.col(f"{m}_after"),
+                    (F.coalesce(F.col(f"{m}_after"), F.lit(0))
+                     - F.coalesce(F.col(f"{m}_before"), F.lit(0))).alias(f"{m}_change"))])

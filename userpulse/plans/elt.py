@@ -203,3 +203,16 @@ def elt_restart_after_stop(spark: SparkSession, tables_dir: str, warehouse: str
     except StopRequested:
         pass
     return run_elt(spark, wh, api, sources, incremental=True, run_id=run_id)
+
+
+def totals_change_report(spark: SparkSession, tables_dir: str,
+                         warehouse: str | None = None) -> DataFrame:
+    """Day-over-day view: run the incremental daily load over the attempt log, then
+    compare the documented totals of the raw tables before and after it, per user."""
+    from userpulse.operators import insights
+    wh = _prepared(spark, tables_dir, warehouse)
+    before = summary.user_activity_totals(**raw_tables(wh)).checkpoint()
+    run_elt(spark, wh, read_table(spark, tables_dir, "api_responses"),
+            read_table(spark, tables_dir, "entity_sources"), incremental=True)
+    after = spark.read.parquet(wh.path("user_activity_totals"))
+    return insights.totals_changes(before, after)
