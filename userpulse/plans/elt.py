@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userpulse.model import ENTITIES, RAW_TABLES
-from userpulse.operators import config, cursors, records, responses, summary
+from userpulse.operators import config, cursors, insights, records, responses, summary
 from userpulse.plans.common import warehouse_dir
 from userpulse.session import ensure_checkpoint_dir
 from userpulse.sources import staging
@@ -209,7 +209,6 @@ def totals_change_report(spark: SparkSession, tables_dir: str,
                          warehouse: str | None = None) -> DataFrame:
     """Day-over-day view: run the incremental daily load over the attempt log, then
     compare the documented totals of the raw tables before and after it, per user."""
-    from userpulse.operators import insights
     wh = _prepared(spark, tables_dir, warehouse)
     before = summary.user_activity_totals(**raw_tables(wh)).checkpoint()
     run_elt(spark, wh, read_table(spark, tables_dir, "api_responses"),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userpulse.model import ENTITIES, RAW_TABLES
-from userpulse.operators import audits, cursors, records, responses
+from userpulse.operators import audits, cursors, landing, records, responses
 from userpulse.plans.common import raw, warehouse_dir
+from userpulse.plans.state import CurrentStateStore
 from userpulse.sources import staging
 from userpulse.session import ensure_checkpoint_dir
 from userpulse.sources.tables import read_table, replace_table
@@ -87,7 +88,6 @@ def new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_state_upsert(spark: SparkSession, tables_dir: str,
                          warehouse: str | None = None) -> DataFrame:
     """Merge every 'ok' page into the keyed current-state table; return its contents."""
-    from userpulse.plans.state import CurrentStateStore
     store = CurrentStateStore(spark, f"{warehouse_dir(spark, warehouse)}/current_state")
     store.merge(judged(spark, tables_dir))
     return store.view()
@@ -107,7 +107,6 @@ def freshness_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field profile of response records and landed lines against the raw tables."""
-    from userpulse.operators import landing
     final = responses.final_attempts(attempts(spark, tables_dir))
     lines = landing.parsed_lines(read_table(spark, tables_dir, "landed_lines"))
     elements = responses_elements_union(final, lines)
