@@ -123,10 +123,17 @@ def raw_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def rebuild_summaries(spark: SparkSession, wh: Warehouse) -> None:
-    """Replace both summary tables from the current raw tables."""
-    raw = raw_tables(wh)
-    replace_table(summary.user_activity_summary(**raw), wh.path("user_activity_summary"))
-    replace_table(summary.user_activity_totals(**raw), wh.path("user_activity_totals"))
+    """Replace both summary tables from the current raw tables.
+
+    Both summaries derive from the same per-user rollups, so those are computed once
+    (one row per user identity) and checkpointed; each summary is then one projection.
+    """
+    rollups = summary.joined_rollups(**raw_tables(wh)).checkpoint()
+    key = ["user_id", "firstName", "lastName"]
+    replace_table(rollups.select(*key, *summary.summary_measures()),
+                  wh.path("user_activity_summary"))
+    replace_table(rollups.select(*key, *summary.totals_measures()),
+                  wh.path("user_activity_totals"))
 
 
 def run_report(spark: SparkSession, wh: Warehouse, judged: DataFrame, run_id: str,
