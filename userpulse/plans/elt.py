@@ -91,13 +91,14 @@ def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sourc
                           wh.path("staging"), materialize=False)
     step("staged")
     finished = {r.entity for r in wh.committed_runs(run_id).select("entity").distinct().collect()}
+    # One row per entity: which entities have an 'ok' page to load.
+    loadable = {r.entity for r in judged.where(F.col("verdict") == "ok")
+                .select("entity").distinct().collect()}
     for entity, raw_table in enabled:
-        if entity in finished:
+        if entity in finished or entity not in loadable:
             continue
         recs = good.where(F.col("entity") == entity)
         pages = judged.where((F.col("entity") == entity) & (F.col("verdict") == "ok"))
-        if pages.isEmpty():
-            continue
         if incremental:
             present = wh.read(raw_table).select("id")
             fresh = recs.join(present, "id", "left_anti")
