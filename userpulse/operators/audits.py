@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userpulse.functions import json_values as J
-from userpulse.operators.records import raw_ids
+from userpulse.operators.records import without_present
 
 # The dashboard meeting is at 08:00 WIB (UTC+7), i.e. 01:00 UTC on the day after a run.
 DEADLINE_HOUR_UTC = 1
@@ -35,7 +35,7 @@ def load_audit_report(pages_summary: DataFrame, tables: dict[str, DataFrame]) ->
     ids = records.groupBy("entity", "run_date", "id").agg(F.count(F.lit(1)).alias("_n"))
     rec = ids.groupBy("entity", "run_date").agg(F.sum("_n").alias("records"),
                                                  F.count(F.lit(1)).alias("distinct_ids"))
-    newc = ids.join(raw_ids(tables), ["entity", "id"], "left_anti").groupBy(
+    newc = without_present(ids, tables).groupBy(
         "entity", "run_date").agg(F.count(F.lit(1)).alias("new_ids"))
     key = ["entity", "run_date"]
     return (pages.join(rec, key, "left").join(newc, key, "left")

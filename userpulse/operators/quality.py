@@ -20,14 +20,21 @@ def orphan_activity(users: DataFrame, carts: DataFrame, posts: DataFrame,
     """Child rows both summaries drop: userId null ('null_user') or not a user id
     ('unknown_user'), per child table, with row and distinct child-id counts.
 
-    The left-anti join keeps null userIds (they never match), so one anti join per
-    child finds both kinds. Adaptive execution splits a hot userId partition.
+    Semi-join reduction: the distinct child userIds (deduplicated map-side, one row
+    per user and task) are anti-joined with the user ids, which gives the small set
+    of unknown userIds. Child rows are then semi-joined to that set, a join adaptive
+    execution broadcasts when it is small. So the large child tables are not shuffled
+    whole just to find a few orphans.
     """
-    user_ids = users.select(F.col("id").alias("_uid"))
+    user_ids = users.select(F.col("id").alias("_uid")).where(F.col("_uid").isNotNull())
     parts = []
     for entity, child in (("carts", carts), ("posts", posts), ("todos", todos)):
-        dropped = child.select("id", "userId").join(
-            user_ids, F.col("userId") == F.col("_uid"), "left_anti")
+        rows = child.select("id", "userId")
+        unknown = (rows.where(F.col("userId").isNotNull()).select("userId").distinct()
+                   .join(user_ids, F.col("userId") == F.col("_uid"), "left_anti"))
+        dropped = rows.where(F.col("userId").isNull()).unionByName(
+            rows.join(unknown.select(F.col("userId").alias("_orphan")),
+                      F.col("userId") == F.col("_orphan"), "left_semi"))
         parts.append(
             dropped.groupBy(F.when(F.col("userId").isNull(), "null_user")
                             .otherwise("unknown_user").alias("reason"))

@@ -100,8 +100,7 @@ def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sourc
         recs = good.where(F.col("entity") == entity)
         pages = judged.where((F.col("entity") == entity) & (F.col("verdict") == "ok"))
         if incremental:
-            present = wh.read(raw_table).select("id")
-            fresh = recs.join(present, "id", "left_anti")
+            fresh = records.without_present(recs, {entity: wh.read(raw_table)})
             recs = records.latest_versions(fresh).select("entity", "id", "latest.value")
         schema = wh.read(raw_table).schema
         wh.append(raw_table, entity, _as_table_rows(recs, schema), run_id,
