@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from userpulse.model import MONEY, SUMMARY_COLUMNS
+from userpulse.model import MONEY
 
 
 def cart_rollup(carts: DataFrame) -> DataFrame:
@@ -184,6 +184,3 @@ def fanout_inflation(users: DataFrame, carts: DataFrame, posts: DataFrame,
         inflated.alias("inflated"),
     )
 
-
-def summary_columns() -> list[str]:
-    return list(SUMMARY_COLUMNS)

@@ -21,11 +21,6 @@ def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {entity: read_table(spark, folder, RAW_TABLES[entity]) for entity in ENTITIES}
 
 
-def raw_table_args(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The raw tables as keyword arguments for the summary operators."""
-    return read_raw_tables(spark, folder)
-
-
 def replace_table(df: DataFrame, path: str) -> str:
     """Replace the table at `path` with `df` (Parquet, overwrite). Returns the path."""
     df.write.mode("overwrite").parquet(path)
