@@ -55,3 +55,18 @@ def test_current_state_merge_is_idempotent_and_order_free(spark, tmp_path):
     versions = responses.ok_records(judged).groupBy("entity", "id").count()
     got = {(r.entity, r.id): r.versions for r in whole.view().collect()}
     assert got == {(r.entity, r.id): r["count"] for r in versions.collect()}
+
+
+def test_exact_dedup_copy_is_compact_and_complete(spark, tmp_path):
+    from userpulse.operators import quality
+    folder = data_dir("odd")
+    out = str(tmp_path / "wh")
+    report = {r.table_name: (r.rows_before, r.rows_after)
+              for r in summaries.raw_exact_dedup(spark, folder, out).collect()}
+    for name, (before, after) in report.items():
+        source = spark.read.parquet(f"{folder}/{name}.parquet")
+        copy = spark.read.parquet(f"{out}/{name}_dedup")
+        assert before == source.count() and after == copy.count()
+        assert quality.exact_dedup(copy).count() == after
+        assert copy.exceptAll(source.distinct()).isEmpty()
+        assert source.distinct().exceptAll(copy).isEmpty()
