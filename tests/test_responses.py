@@ -154,3 +154,24 @@ def test_landed_lines_and_files_match_brute_force(spark, scale):
 def test_strict_validation_raises_on_rejects(spark):
     with pytest.raises(responses.RejectedPages, match="bad_status"):
         ingest.response_validation(spark, data_dir("sf0.01"), strict=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_landed_line_ids(spark, scale):
+    from tests.brute_json import line_verdict, parse
+    from userpulse.plans import landing as L
+    folder = data_dir(scale)
+    cols = _columns(spark, folder)
+    expected = {}
+    for r in spark.read.parquet(f"{folder}/landed_lines.parquet").collect():
+        entity = r.path.split("landing/")[1].split("/")[0]
+        v = line_verdict(r.line, cols.get(entity, {}))
+        if v is None:
+            continue
+        rec, _ = parse(r.line.lstrip("﻿").rstrip(" \t\n\r\x0b\x0c"))
+        rid = int(rec["id"]) if v not in ("malformed", "missing_id") else None
+        uid = rec.get("userId") if v == "ok" else None
+        expected[(r.path, r.landed_at, r.line_no)] = (rid, None if uid is None else int(uid))
+    got = {(r.path, r.landed_at, r.line_no): (r.id, r.userId)
+           for r in L.landed_line_parse(spark, folder).collect()}
+    assert got == expected
