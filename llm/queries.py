@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import language_mixture, packing, repeated_passages, secrets, shingle_join
+from llm import language_mixture, nearest_vectors, packing, quality_rules, repeated_passages, secrets, shingle_join
 
 HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2  # never learned from
 
@@ -56,3 +56,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_mixture.learn_languages(docs.where(~HELD_OUT))
     told = language_mixture.identify_languages(docs.select("doc_id", "text"), model)
     return told.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def nearest_vectors_of_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics and whether the base and learned rules keep it."""
+    return quality_rules.judge_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from llm.storage import connected, parts, written
 from llm.text_arrays import shingle_sets
 
+BATCH = 1500  # documents whose n-grams a task holds at once
 SEGMENTS = 8  # fragments of a pair's overlap count
 HUB_ROUNDS = 2
 FREQUENT, MOST_FREQUENT = 32, 1 << 18  # n-grams ordered last: seen so often; at most so many are listed
@@ -43,9 +44,7 @@ def _segments(fragments: int):
     of the documents, so a very common one costs each batch one entry.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(a, BATCH) for b in batches for a in range(0, b.num_rows, BATCH)):
             n, digests, sets, seen = np.zeros(batch.num_rows, np.int64), [], [], set()
             for i, grams in shingle_sets(batch.column(1)):
                 n[i] = len(grams)
