@@ -8,7 +8,9 @@ slice of every document and counts on its own; the counts are summed afterwards:
 2. Candidate pairs share one of each document's first n-grams, frequent ones ordered last.
    Every candidate is compared with the hub of its n-gram, groups merge, and what is still
    in different groups is then compared in full. A group of n copies so takes about n
-   comparisons, and no link between groups is missed.
+   comparisons, and no link between groups is missed. A parity sketch rules out most pairs
+   before: the bits in which two sketches differ can't be more than the n-grams in which
+   the sets do.
 3. A pair's overlap is counted per fragment and summed.
 """
 
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.storage import connected, parts, written
@@ -28,6 +30,7 @@ from llm.text_arrays import shingle_sets
 BATCH = 1500  # documents whose n-grams a task holds at once
 SEGMENTS = 8  # fragments of a pair's overlap count
 HUB_ROUNDS = 2
+SKETCH = 16  # 64-bit words of a set's parity sketch
 FREQUENT, MOST_FREQUENT = 32, 1 << 18  # n-grams ordered last: seen so often; at most so many are listed
 FILTER_BITS = 1 << 23  # of the candidate filter sent to tasks, 1 MB
 
@@ -108,6 +111,19 @@ def _sum_shared(percent: int):
     return run
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each of SKETCH * 64 bits."""
+    slots = (grams >> np.uint64(32)) * np.uint64(SKETCH * 64) >> np.uint64(32)
+    return np.packbits((np.bincount(slots.astype(np.int64), minlength=SKETCH * 64) & 1).astype(bool)).view(np.int64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether size and sketch of two rows, by their aliases, allow a link."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differ = sum((F.bit_count(F.get(f"{a}.sketch", i).bitwiseXOR(F.get(f"{b}.sketch", i))) for i in range(SKETCH)), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
+
+
 def _candidate_sets(wanted: np.ndarray):
     """Arrow batches of (id, slot, text) to the sets of rows whose slot is in the bit filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +136,8 @@ def _candidate_sets(wanted: np.ndarray):
                 values = pa.array(np.concatenate(sets).view(np.int64))
                 at = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [ids[a:a + 500], pa.array([_digest(s) for s in sets], pa.int64()), pa.ListArray.from_arrays(at, values)],
-                    ["doc_id", "set_id", "grams"])
+                    [ids[a:a + 500], pa.array([_digest(s) for s in sets], pa.int64()), pa.ListArray.from_arrays(at, values),
+                     pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "set_id", "grams", "sketch"])
     return run
 
 
@@ -186,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     wanted = written(firsts.where("candidate and doc_id is not null").select("set_id", "doc_id"), "wanted")
     bits = _filter_bits(spark, wanted.select(slot.alias("slot")))
     grams = docs.select("doc_id", (slot - 1).alias("slot"), "text").where("doc_id is not null").mapInArrow(
-        _candidate_sets(bits), "doc_id long, set_id long, grams array<long>")
+        _candidate_sets(bits), "doc_id long, set_id long, grams array<long>, sketch array<long>")
     grams = written(grams.join(wanted, ["doc_id", "set_id"], "semi").dropDuplicates(["set_id"]).drop("doc_id"), "grams")
     groups = _group_sets(grams, percent)
 
@@ -204,13 +220,14 @@ def _group_sets(grams: DataFrame, percent: int) -> DataFrame:
     """(set_id, label) of the sets (set_id, grams) that link with another."""
     spark = grams.sparkSession
     first = "gram long, set_id long"
-    counts = grams.mapInArrow(_first_grams(np.zeros(0, np.int64), percent), first).groupBy("gram").count()
+    listed = grams.select("set_id", "grams")
+    counts = listed.mapInArrow(_first_grams(np.zeros(0, np.int64), percent), first).groupBy("gram").count()
     rows = counts.where(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "gram").limit(MOST_FREQUENT).select("gram")
     frequent = np.sort(rows.toArrow()["gram"].to_numpy().astype(np.int64))
-    found = grams.mapInArrow(_first_grams(frequent, percent), first)
+    found = listed.mapInArrow(_first_grams(frequent, percent), first)
     shared = found.groupBy("gram").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
-    sizes = grams.select("set_id", F.size("grams").alias("n"))
-    found = written(found.join(shared.select("gram"), "gram", "semi").join(sizes, "set_id"), "first-grams")
+    found = written(found.join(shared.select("gram"), "gram", "semi"), "first-grams")
+    sketches = written(grams.select("set_id", F.size("grams").alias("n"), "sketch"), "sketches")
 
     # By the unsigned top bits, as the fragments of the whole order are cut.
     cut = lambda x: F.shiftrightunsigned(x, 61).cast("int")
@@ -226,15 +243,17 @@ def _group_sets(grams: DataFrame, percent: int) -> DataFrame:
         now = written(now, "labelled")
         open_grams = now.groupBy("gram").agg(
             F.min("label").alias("lo"), F.max("label").alias("hi"),
-            F.min_by(F.struct("set_id", "n", "label"), F.xxhash64("set_id", F.lit(turn))).alias("hub")).where("lo < hi")
+            F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", F.lit(turn))).alias("hub")).where("lo < hi")
         if turn < HUB_ROUNDS:
-            pairs = now.join(open_grams.select("gram", "hub"), "gram")
+            pairs = now.join(open_grams.select("gram", "hub"), "gram").where("label <> hub.label").select(
+                F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct()
+            pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.set_id")).join(
+                sketches.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_link("x", "y", percent)).select("a", "b")
         else:
-            rest = now.join(open_grams.select("gram"), "gram", "semi")
-            pairs = rest.join(rest.select("gram", F.struct("set_id", "n", "label").alias("hub")), "gram")
-            pairs = pairs.where("set_id < hub.set_id")
-        pairs = (pairs.where("label <> hub.label").where(100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
-                 .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct())
+            rest = written(now.join(open_grams.select("gram"), "gram", "semi").join(sketches, "set_id"), "rest")
+            pairs = rest.alias("x").join(rest.alias("y"), F.expr(
+                "x.gram = y.gram and x.set_id < y.set_id and x.label <> y.label") & _may_link("x", "y", percent)).select(
+                F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
         links = _alike(written(pairs, "pairs"), segments, percent)
         if labels is not None:
             links = links.union(labels.select("set_id", "label").toDF("a", "b"))
