@@ -5,10 +5,15 @@ Each takes the session and the folder that holds the tables as `<name>.parquet`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import language_mixture, nearest_vectors, packing, quality_rules, repeated_passages, secrets, shingle_join
+from llm import (
+    byte_pairs, domain_scores, language_mixture, nearest_vectors, packing, page_text, quality_rules, repeated_passages,
+    secrets, shingle_join,
+)
 
 HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2  # never learned from
 
@@ -67,3 +72,20 @@ def nearest_vectors_of_sample(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text statistics and whether the base and learned rules keep it."""
     return quality_rules.judge_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_pages(table(spark, tables_dir, "pages"))
+
+
+def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens, encoded and decoded, as digests; the vocabulary is byte_bpe_50k.json in TOKENIZER_DIR."""
+    return byte_pairs.round_trip_digests(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def domain_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document is like those labelled good than like the whole corpus."""
+    docs = table(spark, tables_dir, "documents")
+    models = domain_scores.learn_models(docs, table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id"))
+    return domain_scores.score_documents(docs, models)
