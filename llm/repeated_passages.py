@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.storage import written
+from llm.storage import filter_bits, has_slot, slot_of, written
 from llm.text_arrays import slices, word_hashes, words
 
 WINDOW = 16  # bytes that a 16-bit gear hash remembers
 CUT_BITS = 2  # a chunk has 2**CUT_BITS words on average
+FILTER_BITS = 1 << 25  # of the filter for chunks without a repeat, 4 MB
 MIN_WORDS = 25  # of neighbouring repeated chunks: fewer words in a row stay
 
 _GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 2**16, 256, dtype=np.uint16)
@@ -88,6 +89,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     rows = keyed.mapInArrow(_chunk_rows, "digest long, doc_id long, start int, end int, n_words int")
     repeated = (rows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
                 .where("keeper < last").select("digest", "keeper"))
+    repeated = written(repeated, "repeated-digests")
+    bits = filter_bits(repeated.select("digest"), FILTER_BITS)
+
+    def may_repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(has_slot(bits, batch.column(5).to_numpy()))).select(range(5))
+
+    rows = rows.select("*", slot_of("digest", FILTER_BITS).alias("slot")).mapInArrow(
+        may_repeat, "digest long, doc_id long, start int, end int, n_words int")
     found = rows.join(repeated, "digest").where("doc_id > keeper")
     found = (found.groupBy("doc_id").agg(F.sum("n_words").alias("n"), F.collect_list(F.struct("start", "end", "n_words")).alias("found"))
              .where(F.col("n") >= min_words).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found")))

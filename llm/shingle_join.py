@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.storage import connected, parts, written
+from llm.storage import connected, filter_bits, has_slot, parts, scratch, slot_of, written
 from llm.text_arrays import shingle_sets
 
 BATCH = 1500  # documents whose n-grams a task holds at once
@@ -129,7 +129,7 @@ def _candidate_sets(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = batch.column(1).to_numpy()
-            batch = batch.filter(pa.array((wanted[slot >> 3] >> (slot & 7)) & 1 == 1))
+            batch = batch.filter(pa.array(has_slot(wanted, slot)))
             ids = batch.column(0)
             for a in range(0, batch.num_rows, 500):
                 sets = [s for _, s in shingle_sets(batch.column(2)[a:a + 500])]
@@ -160,16 +160,6 @@ def _first_grams(frequent: np.ndarray, percent: int):
     return run
 
 
-def _filter_bits(spark: SparkSession, slots: DataFrame) -> np.ndarray:
-    """A bit filter of FILTER_BITS with the given slots set; its size doesn't grow."""
-    rows = (slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect())
-    bits = np.zeros(FILTER_BITS // 8 + 8192, np.uint8)
-    for r in rows:  # bucket 1 starts at slot 1
-        bits[(r.bucket - 1) * 4096:][:4096] = np.frombuffer(bytes(r.bits), np.uint8)
-    return bits
-
-
 def _alike(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose Jaccard similarity is high enough; overlaps are summed by segment."""
     left = segments.select(F.col("set_id").alias("a"), "segment", F.col("grams").alias("x"), F.col("n").alias("na"))
@@ -196,15 +186,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = written(found.groupBy("batch").applyInArrow(
         _sum_shared(percent), "doc_id long, n_shingles long, set_id long, candidate boolean"), "sets")
 
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS - 1)).cast("long") + 1
     firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("candidate").alias("candidate"))
     wanted = written(firsts.where("candidate and doc_id is not null").select("set_id", "doc_id"), "wanted")
-    bits = _filter_bits(spark, wanted.select(slot.alias("slot")))
-    grams = docs.select("doc_id", (slot - 1).alias("slot"), "text").where("doc_id is not null").mapInArrow(
+    bits = filter_bits(wanted.select("doc_id"), FILTER_BITS)
+    grams = docs.select("doc_id", slot_of("doc_id", FILTER_BITS).alias("slot"), "text").where("doc_id is not null").mapInArrow(
         _candidate_sets(bits), "doc_id long, set_id long, grams array<long>, sketch array<long>")
-    grams = written(grams.join(wanted, ["doc_id", "set_id"], "semi").dropDuplicates(["set_id"]).drop("doc_id"), "grams")
-    groups = _group_sets(grams, percent)
+    with scratch(spark) as folder:
+        grams = grams.join(wanted, ["doc_id", "set_id"], "semi").dropDuplicates(["set_id"]).drop("doc_id")
+        groups = written(_group_sets(written(grams, "grams", folder), percent, folder), "groups")
 
     smallest = firsts.join(groups, "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("label", "set_id").alias("label"))
@@ -216,9 +206,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     return linked.union(alone)
 
 
-def _group_sets(grams: DataFrame, percent: int) -> DataFrame:
-    """(set_id, label) of the sets (set_id, grams) that link with another."""
-    spark = grams.sparkSession
+def _group_sets(grams: DataFrame, percent: int, folder: str) -> DataFrame:
+    """(set_id, label) of the sets (set_id, grams) that link with another. Its tables go to `folder`."""
     first = "gram long, set_id long"
     listed = grams.select("set_id", "grams")
     counts = listed.mapInArrow(_first_grams(np.zeros(0, np.int64), percent), first).groupBy("gram").count()
@@ -226,21 +215,21 @@ def _group_sets(grams: DataFrame, percent: int) -> DataFrame:
     frequent = np.sort(rows.toArrow()["gram"].to_numpy().astype(np.int64))
     found = listed.mapInArrow(_first_grams(frequent, percent), first)
     shared = found.groupBy("gram").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
-    found = written(found.join(shared.select("gram"), "gram", "semi"), "first-grams")
-    sketches = written(grams.select("set_id", F.size("grams").alias("n"), "sketch"), "sketches")
+    found = written(found.join(shared.select("gram"), "gram", "semi"), "first-grams", folder)
+    sketches = written(grams.select("set_id", F.size("grams").alias("n"), "sketch"), "sketches", folder)
 
     # By the unsigned top bits, as the fragments of the whole order are cut.
     cut = lambda x: F.shiftrightunsigned(x, 61).cast("int")
     segments = written(grams.select("set_id", F.size("grams").alias("n"), F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(SEGMENTS - 1)), lambda k: F.struct(
             k.alias("segment"), F.filter("grams", lambda x: cut(x) == k).alias("grams")))).alias("s"))
-        .select("set_id", "n", "s.*").where("size(grams) > 0"), "segments")
+        .select("set_id", "n", "s.*").where("size(grams) > 0"), "segments", folder)
 
     labels = None  # of the sets that have a link so far
     for turn in range(HUB_ROUNDS + 1):
         now = found.withColumn("label", F.col("set_id")) if labels is None else found.join(
             labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-        now = written(now, "labelled")
+        now = written(now, "labelled", folder)
         open_grams = now.groupBy("gram").agg(
             F.min("label").alias("lo"), F.max("label").alias("hi"),
             F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", F.lit(turn))).alias("hub")).where("lo < hi")
@@ -250,12 +239,12 @@ def _group_sets(grams: DataFrame, percent: int) -> DataFrame:
             pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.set_id")).join(
                 sketches.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_link("x", "y", percent)).select("a", "b")
         else:
-            rest = written(now.join(open_grams.select("gram"), "gram", "semi").join(sketches, "set_id"), "rest")
+            rest = written(now.join(open_grams.select("gram"), "gram", "semi").join(sketches, "set_id"), "rest", folder)
             pairs = rest.alias("x").join(rest.alias("y"), F.expr(
                 "x.gram = y.gram and x.set_id < y.set_id and x.label <> y.label") & _may_link("x", "y", percent)).select(
                 F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-        links = _alike(written(pairs, "pairs"), segments, percent)
+        links = _alike(written(pairs, "pairs", folder), segments, percent)
         if labels is not None:
             links = links.union(labels.select("set_id", "label").toDF("a", "b"))
-        labels = connected(links).toDF("set_id", "label")
+        labels = connected(links, folder).toDF("set_id", "label")
     return labels
