@@ -14,12 +14,26 @@ from pyspark.sql import functions as F
 
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
+_END = "end of text"
+
+
+def parse_whole(text: Column) -> Column:
+    """The VARIANT value of a text that is one JSON value and nothing else, else null.
+
+    The parser stops after the first value and ignores what follows. So the text is
+    parsed as the first of two elements of an array: anything after the value breaks the
+    array or changes its length.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.transform(F.array(pair), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
 def parse_object(text: Column) -> Column:
     """The top-level keys of a JSON object text as map<string, variant>; null when the
-    text is null, not valid JSON, or not an object."""
-    return F.try_variant_get(F.try_parse_json(text), "$", OBJECT)
+    text is null, not valid JSON, not an object, or has more after the object."""
+    return F.try_variant_get(parse_whole(text), "$", OBJECT)
 
 
 def as_object(value: Column) -> Column:

@@ -15,14 +15,18 @@ def high_flags(df: DataFrame, columns: list[str]) -> dict[str, Column]:
     (a one-row global aggregate with map-side partial sums), not from an unpartitioned
     window or a cross join. Null is never high.
     """
-    stats = df.agg(*[F.struct(F.count_if(F.col(c) > 0).alias("n"),
-                              F.sum(F.when(F.col(c) > 0, F.col(c))).alias("s")).alias(c)
+    def wide(c: str) -> Column:  # whole numbers as decimals: products of large ones exceed BIGINT
+        whole = df.schema[c].dataType.typeName() in ("byte", "short", "integer", "long")
+        return F.col(c).cast("decimal(19,0)") if whole else F.col(c)
+
+    stats = df.agg(*[F.struct(F.count_if(F.col(c) > 0).cast("decimal(19,0)").alias("n"),
+                              F.sum(F.when(F.col(c) > 0, wide(c))).alias("s")).alias(c)
                      for c in columns])
     row = stats.select(F.struct(*columns).alias("_stats")).scalar()
     flags = {}
     for c in columns:
         n, s = row[c]["n"], row[c]["s"]
-        flags[c] = F.coalesce(F.col(c).isNotNull() & (F.col(c) * n > s), F.lit(False))
+        flags[c] = F.coalesce(F.col(c).isNotNull() & (wide(c) * n > s), F.lit(False))
     return flags
 
 

@@ -50,13 +50,13 @@ def _ranked_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 
 def top_customers(totals: DataFrame, k: int = 10) -> DataFrame:
-    """The k highest-spending users with their share of all spending."""
+    """The k highest-spending users with their share of all spending (null if that is 0)."""
     buyers = totals.where(F.col("total_amount").isNotNull())
     grand_total = buyers.select(F.sum("total_amount")).scalar()
     ranked = _ranked_top(buyers, [F.col("total_amount").desc(), *_key_asc()], k)
     return ranked.select(
         "rank", *SUMMARY_KEY, "total_amount",
-        (F.col("total_amount").cast("double") / grand_total.cast("double")).alias("share"),
+        F.when(grand_total != 0, F.col("total_amount").cast("double") / grand_total.cast("double")).alias("share"),
     ).orderBy("rank")
 
 

@@ -45,7 +45,7 @@ def parsed_lines(lines: DataFrame, catalog: DataFrame | None = None,
     cleaned = (cleaned.withColumn("blank", F.col("_text") == "") if keep_blank
                else cleaned.where(F.col("_text") != ""))
     out = (cleaned.withColumn("entity", path_entity(F.col("path")))
-           .withColumn("value", F.try_parse_json("_text"))
+           .withColumn("value", J.parse_whole(F.col("_text")))
            .withColumn("record", J.as_object(F.col("value"))))
     if catalog is None:
         return out.drop("_text")

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 
 from userpulse.functions import json_values as J
 from userpulse.model import column_kinds
-from userpulse.session import spread_for_cpu
 
 VERDICT_ORDER = ["bad_status", "malformed", "missing_collection", "empty", "missing_id",
                  "bad_type", "extra_field", "ok"]
@@ -45,11 +44,21 @@ def entity_columns(spark: SparkSession, schemas: dict[str, T.StructType]) -> Dat
     return spark.createDataFrame(rows, schema)
 
 
+def by_batch(responses: DataFrame) -> DataFrame:
+    """Attempts dealt by batch_id over the configured number of shuffle partitions.
+
+    Everything per batch, from the choice of the last attempt to parsing its body, then
+    runs on this one shuffle. The number is given, so that adaptive execution doesn't merge
+    partitions that are small in bytes but slow to parse.
+    """
+    n = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return responses.repartition(n, "batch_id")
+
+
 def final_attempts(responses: DataFrame) -> DataFrame:
     """The highest attempt of every batch (one row per batch_id).
 
-    max_by is a partial aggregate: each task keeps only its best attempt per batch
-    before the shuffle, so a batch logged many times moves one row per task.
+    Over `by_batch`, it needs no further shuffle.
     """
     cols = [c for c in responses.columns if c != "batch_id"]
     best = F.max_by(F.struct(*cols), "attempt")
@@ -86,7 +95,7 @@ def judge_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def judged_batches(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every batch judged on its highest attempt (all columns of that attempt kept)."""
-    return judge_pages(spread_for_cpu(final_attempts(responses), always=True), catalog)
+    return judge_pages(final_attempts(by_batch(responses)), catalog)
 
 
 def response_validation(judged: DataFrame) -> DataFrame:

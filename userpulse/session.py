@@ -73,17 +73,8 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_for_cpu(df, always: bool = False):
-    """Spread rows evenly over the session's cores before CPU-heavy row work (JSON
-    parsing and typing).
-
-    Small inputs arrive in few partitions (one small file, or a shuffle that adaptive
-    execution coalesced by bytes), which would leave that work to one task. With
-    `always`, the rows are re-spread regardless (used after shuffles, whose final
-    partition count is only known at run time); otherwise only when the input has
-    fewer partitions than cores, so large scans are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if always:
-        return df.repartition(cores)
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def spread_for_cpu(df):
+    """Spread a scan of fewer partitions than cores over the configured shuffle partitions
+    before CPU-heavy row work (JSON parsing); larger scans are left as they are."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n) if df.rdd.getNumPartitions() < min(n, df.sparkSession.sparkContext.defaultParallelism) else df
