@@ -115,6 +115,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
         return pd.DataFrame(out, columns=["lang_pred", "score", "languages"])
 
     docs = docs.drop("lang_pred", "score", "languages")
-    known = F.col("text").rlike(r"\p{L}") if langs else F.lit(False)
-    told = docs.withColumn("_told", predict(F.when(known, F.lower("text"))))
+    if not langs:
+        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "languages": F.create_map().cast("map<string,double>")})
+    told = docs.withColumn("_told", predict(F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))))
     return told.select(*[F.col(f"`{c}`") for c in docs.columns], "_told.*")
