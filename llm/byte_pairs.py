@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from llm.storage import long_texts
+
 LEXICON = 1 << 17  # words compiled at most; the rest is merged
 SLICE_CHARS = 1_000_000
 _SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -266,7 +268,7 @@ def decode(ids: np.ndarray, pieces: list[bytes]) -> str:
 def _encoded(docs: DataFrame, path: str, columns: str, results) -> DataFrame:
     vocabulary = Vocabulary(path)
     words = sorted(w.encode() for w in frequent_words(docs, vocabulary.special))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, compile_lexicon(words, vocabulary.merge(words))))
+    shared = long_texts(docs.sparkSession).sparkContext.broadcast((vocabulary, compile_lexicon(words, vocabulary.merge(words))))
     names = [c.split()[0] for c in columns.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.storage import written
+from llm.storage import long_texts, written
 from llm.text_arrays import slices, word_hashes, words
 
 VOCABULARY = 1 << 16  # most frequent words; the others share the place after them
@@ -45,6 +45,8 @@ def learn_models(docs: DataFrame, target_ids: DataFrame) -> tuple[np.ndarray, ..
 
     `target_ids` (doc_id) names target documents; the TARGET ones that hash lowest count.
     """
+    long_texts(docs.sparkSession)
+
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(a, BATCH) for b in batches for a in range(0, b.num_rows, BATCH)):
             found, n = np.unique(np.concatenate([h for _, h, _, _ in _word_runs(batch.column(0))]), return_counts=True)
@@ -93,7 +95,7 @@ def score_documents(docs: DataFrame, models: tuple[np.ndarray, ...]) -> DataFram
     A low score means that the text is more like the target than like the corpus. Texts
     without words have 0 words and null losses. Repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = long_texts(docs.sparkSession).sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, single, keys, both = shared.value

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from llm.storage import long_texts
 from llm.text_arrays import slices
 
 GRAM_BITS = 14  # trigrams are hashed to 2**14 counters a language
@@ -44,6 +45,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str
     `labelled` has doc_id, text and lang. Of every language, the `sample` documents whose
     doc_id hashes lowest are read, whole.
     """
+    long_texts(labelled.sparkSession)
     keys = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = keys.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample).select("doc_id", "lang")
@@ -101,6 +103,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     and no languages. Ties go to the language that sorts first. Columns of `docs` with these
     names are replaced.
     """
+    long_texts(docs.sparkSession)
     langs, logs = model
     probs = np.exp(logs)
 

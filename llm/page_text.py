@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from llm.storage import long_texts
+
 PATH, WORDS, HIDDEN = 96, 32, 24  # width of the hashed tag path and words, and of each direction's state
 SAMPLE = 300  # pages that the network learns from
 EPOCHS, RATE = 12, 0.02
@@ -249,6 +251,7 @@ def extract_pages(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     The labeller learns from the `sample` pages whose page_id hashes lowest. Null and empty
     pages, and pages without article text, have an empty text. Repeated rows stay.
     """
+    long_texts(pages.sparkSession)
     picked = pages.where("html is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
     texts = pages.where("html is not null").join(F.broadcast(picked), "page_id", "semi").select("page_id", "html").toPandas()
     net = learn_labeller(texts.sort_values(["page_id", "html"])["html"].tolist())

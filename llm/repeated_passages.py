@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.storage import filter_bits, has_slot, slot_of, written
+from llm.storage import filter_bits, has_slot, long_texts, written
 from llm.text_arrays import slices, word_hashes, words
 
 WINDOW = 16  # bytes that a 16-bit gear hash remembers
@@ -48,13 +48,20 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         yield first, owner + first, a - offsets[owner], b - offsets[owner], n, word_hashes(data, a, b, lower=False)
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0)
-        for _, row, a, b, n, digest in chunks(batch.column(1)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digest.view(np.int64)), ids.take(pa.array(row)), pa.array(a, pa.int32()), pa.array(b, pa.int32()),
-                 pa.array(n, pa.int32())], ["digest", "doc_id", "start", "end", "n_words"])
+def _chunk_rows(wanted: np.ndarray | None = None):
+    """Arrow batches of (id, text) to chunks; with a bit filter, only those whose digest may be in it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0)
+            for _, row, a, b, n, digest in chunks(batch.column(1)):
+                digest = digest.view(np.int64)
+                if wanted is not None:
+                    some = has_slot(wanted, digest & (FILTER_BITS - 1))
+                    row, a, b, n, digest = row[some], a[some], b[some], n[some], digest[some]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digest), ids.take(pa.array(row)), pa.array(a, pa.int32()), pa.array(b, pa.int32()),
+                     pa.array(n, pa.int32())], ["digest", "doc_id", "start", "end", "n_words"])
+    return run
 
 
 def _without(text: str | None, found: list | None, least: int) -> tuple[str | None, int]:
@@ -85,20 +92,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     document stay, as do rows with the same doc_id, which count as one document. Null
     texts stay null, and rows without doc_id stay as they are.
     """
+    long_texts(docs.sparkSession)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    rows = keyed.mapInArrow(_chunk_rows, "digest long, doc_id long, start int, end int, n_words int")
-    repeated = (rows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+    columns = "digest long, doc_id long, start int, end int, n_words int"
+    repeated = (keyed.mapInArrow(_chunk_rows(), columns).groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
                 .where("keeper < last").select("digest", "keeper"))
     repeated = written(repeated, "repeated-digests")
-    bits = filter_bits(repeated.select("digest"), FILTER_BITS)
-
-    def may_repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(has_slot(bits, batch.column(5).to_numpy()))).select(range(5))
-
-    rows = rows.select("*", slot_of("digest", FILTER_BITS).alias("slot")).mapInArrow(
-        may_repeat, "digest long, doc_id long, start int, end int, n_words int")
-    found = rows.join(repeated, "digest").where("doc_id > keeper")
+    bits = filter_bits(F.col("digest").bitwiseAND(F.lit(FILTER_BITS - 1)), repeated, FILTER_BITS)
+    found = keyed.mapInArrow(_chunk_rows(bits), columns).join(repeated, "digest").where("doc_id > keeper")
     found = (found.groupBy("doc_id").agg(F.sum("n_words").alias("n"), F.collect_list(F.struct("start", "end", "n_words")).alias("found"))
              .where(F.col("n") >= min_words).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found")))
     found = written(found, "repeated-chunks")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.storage import connected, filter_bits, has_slot, parts, scratch, slot_of, written
+from llm.storage import connected, filter_bits, has_slot, long_texts, parts, scratch, slot_of, written
 from llm.text_arrays import shingle_sets
 
 BATCH = 1500  # documents whose n-grams a task holds at once
@@ -178,7 +178,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     empty and blank texts have no set and link with nothing. Repeated rows give repeated
     rows in one component. A row without doc_id keeps its set's component, null if it has none.
     """
-    spark = docs.sparkSession
+    spark = long_texts(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = docs.mapInArrow(
         _segments(parts(spark)), "batch binary, fragment int, head binary, sizes binary, grams binary"
@@ -189,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("candidate").alias("candidate"))
     wanted = written(firsts.where("candidate and doc_id is not null").select("set_id", "doc_id"), "wanted")
-    bits = filter_bits(wanted.select("doc_id"), FILTER_BITS)
+    bits = filter_bits(slot_of("doc_id", FILTER_BITS), wanted, FILTER_BITS)
     grams = docs.select("doc_id", slot_of("doc_id", FILTER_BITS).alias("slot"), "text").where("doc_id is not null").mapInArrow(
         _candidate_sets(bits), "doc_id long, set_id long, grams array<long>, sketch array<long>")
     with scratch(spark) as folder:

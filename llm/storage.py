@@ -24,6 +24,18 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+ROWS_AT_ONCE = 1000  # whole texts in one batch for Python
+
+
+def long_texts(spark: SparkSession) -> SparkSession:
+    """The session, set to hand Python tasks at most ROWS_AT_ONCE rows at once: texts can be
+    long, and a batch is held by the executor and by its Python worker."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= ROWS_AT_ONCE:
+        spark.conf.set(name, ROWS_AT_ONCE)
+    return spark
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[str]:
     """A new shared folder for tables that nothing needs after the block; it is removed then."""
@@ -52,9 +64,9 @@ def slot_of(key: Column | str, bits: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(bits)).cast("long")
 
 
-def filter_bits(keys: DataFrame, bits: int) -> np.ndarray:
-    """A bit filter with the slots of the first column of `keys` set; its size doesn't grow with them."""
-    slots = keys.select((slot_of(F.col(keys.columns[0]), bits) + 1).alias("slot"))  # bucket 1 starts at slot 1
+def filter_bits(slots: Column, of: DataFrame, bits: int) -> np.ndarray:
+    """A bit filter with the given slots of the rows in `of` set; its size doesn't grow with them."""
+    slots = of.select((slots + 1).alias("slot"))  # bucket 1 starts at slot 1
     rows = (slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect())
     found = np.zeros(bits // 8 + 4096, np.uint8)
