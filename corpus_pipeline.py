@@ -19,7 +19,7 @@ LEAST_SHARE = 0.5  # of a document in its main language
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents mainly in one of the learned languages; texts without letters go."""
-    model = language_mixture.learn_languages(docs.where(~queries.HELD_OUT))
+    model = language_mixture.learn_languages(docs.where(~queries.held_out()))
     told = language_mixture.identify_languages(docs, model)
     return told.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)).select(docs.columns)
 

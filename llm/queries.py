@@ -15,7 +15,10 @@ from llm import (
     secrets, shingle_join,
 )
 
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2  # never learned from
+
+def held_out() -> Column:
+    """Whether a document is kept for tests: nothing is learned from it."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,9 +61,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from those that aren't held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    model = language_mixture.learn_languages(docs.where(~HELD_OUT))
+    model = language_mixture.learn_languages(docs.where(~held_out()))
     told = language_mixture.identify_languages(docs.select("doc_id", "text"), model)
-    return told.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "languages")
+    return told.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
 
 
 def nearest_vectors_of_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
