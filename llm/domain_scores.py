@@ -3,11 +3,15 @@
 Both models interpolate bigrams with unigrams in the same way and share one vocabulary,
 taken from the whole corpus. One learns from the target documents, the other from all. Each
 token is scored by both, and a document's score is the mean of the differences.
+
+The most frequent pairs of words go to every task. The others, whose number grows with the
+corpus, stay a table, which is joined to the pairs that documents hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +22,22 @@ from llm.storage import long_texts, written
 from llm.text_arrays import slices, word_hashes, words
 
 VOCABULARY = 1 << 16  # most frequent words; the others share the place after them
-BIGRAMS = 1 << 20  # most frequent pairs kept; others fall back to single words
-TARGET = 20_000  # documents that the target model learns from at most
+LISTED = 1 << 20  # most frequent pairs, sent to every task; the others are joined
+LEAST_SEEN = 2  # a pair seen once tells only of the text that has it
 BATCH = 1500  # documents counted at once
 BIGRAM_SHARE = 0.7  # of a known pair's probability that comes from the pair's own counts
 
 
+@dataclass(frozen=True)
+class Models:
+    """Both models; first the corpus, then the target. A pair's gain is what it adds to its second word's log-probability."""
+    vocabulary: np.ndarray  # word hashes, sorted
+    single: np.ndarray  # log-probability of each word
+    pairs: np.ndarray  # the listed ones, sorted
+    gains: np.ndarray  # of the listed pairs
+    others: DataFrame  # pair, corpus and target: the gains of all other pairs
+
+
 def _word_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Per slice: first row, each word's hash and row within the slice, number of rows."""
     for first, data, offsets in slices(texts):
@@ -40,10 +54,11 @@ def _pairs(hashes: np.ndarray, row: np.ndarray, vocabulary: np.ndarray) -> tuple
     return place, before << 32 | place
 
 
-def learn_models(docs: DataFrame, target_ids: DataFrame) -> tuple[np.ndarray, ...]:
-    """The shared vocabulary with both models, as sorted arrays for `score_documents`.
+def learn_models(docs: DataFrame, target_ids: DataFrame, listed: int = LISTED) -> Models:
+    """Both models over one vocabulary: of all `docs`, and of those that `target_ids` (doc_id) names.
 
-    `target_ids` (doc_id) names target documents; the TARGET ones that hash lowest count.
+    Each pair of words seen LEAST_SEEN times or more counts. `listed` only sets how many of
+    them are sent to tasks instead of joined; scores don't depend on it.
     """
     long_texts(docs.sparkSession)
 
@@ -56,8 +71,8 @@ def learn_models(docs: DataFrame, target_ids: DataFrame) -> tuple[np.ndarray, ..
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toArrow()
     vocabulary = np.sort(top["word"].to_numpy())
 
-    picked = target_ids.where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET)
-    told = docs.join(F.broadcast(picked.select(F.col("doc_id").alias("_id"))), F.col("doc_id") == F.col("_id"), "left")
+    picked = target_ids.where("doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
+    told = docs.select("doc_id", "text").join(picked, F.col("doc_id") == F.col("_id"), "left")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(a, BATCH) for b in batches for a in range(0, b.num_rows, BATCH)):
@@ -80,36 +95,57 @@ def learn_models(docs: DataFrame, target_ids: DataFrame) -> tuple[np.ndarray, ..
     contexts = pairs.groupBy(F.shiftright("pair", 32).alias("word")).agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toArrow()
     before = np.zeros((2, len(vocabulary) + 2))
     before[:, contexts["word"].to_numpy()] = contexts["n"].to_numpy(), contexts["target"].to_numpy()
-    kept = pairs.orderBy(F.desc("n"), "pair").limit(BIGRAMS).toArrow().sort_by("pair")
-    keys = kept["pair"].to_numpy()
     smooth = (unigrams + 0.5) / (unigrams + 0.5).sum(1, keepdims=True)
-    # Of a pair never seen after its first word, or a pair that isn't kept, the single word decides alone.
-    own = np.stack([kept["n"].to_numpy(), kept["target"].to_numpy()]) / np.maximum(before[:, keys >> 32], 1)
-    both = np.log(BIGRAM_SHARE * own + (1 - BIGRAM_SHARE) * smooth[:, keys & 0xFFFFFFFF])
-    return vocabulary, np.log(smooth), keys, both
+
+    def gains(pair: np.ndarray, n: np.ndarray, target: np.ndarray) -> np.ndarray:
+        own = np.stack([n, target]) / np.maximum(before[:, pair >> 32], 1)
+        return np.log(BIGRAM_SHARE * own / smooth[:, pair & 0xFFFFFFFF] + 1 - BIGRAM_SHARE)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            corpus, own = gains(*(c.to_numpy() for c in batch.columns))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(corpus), pa.array(own)], ["pair", "corpus", "target"])
+
+    pairs = pairs.where(F.col("n") >= LEAST_SEEN).select("pair", "n", "target")
+    top = pairs.orderBy(F.desc("n"), "pair").limit(listed).toArrow()
+    others = pairs
+    if top.num_rows:
+        last = {c: top[c][-1].as_py() for c in ("pair", "n")}
+        others = pairs.where((F.col("n") < last["n"]) | (F.col("n") == last["n"]) & (F.col("pair") > last["pair"]))
+    top = top.sort_by("pair")
+    return Models(vocabulary, np.log(smooth), top["pair"].to_numpy(), gains(*(c.to_numpy() for c in top.columns)),
+                  others.mapInArrow(weigh, "pair long, corpus double, target double"))
 
 
-def score_documents(docs: DataFrame, models: tuple[np.ndarray, ...]) -> DataFrame:
+def score_documents(docs: DataFrame, models: Models) -> DataFrame:
     """doc_id, n_words, target_loss, corpus_loss (nats a word) and score, the first less the second.
 
     A low score means that the text is more like the target than like the corpus. Texts
     without words have 0 words and null losses. Repeated rows stay.
     """
-    shared = long_texts(docs.sparkSession).sparkContext.broadcast(models)
+    shared = long_texts(docs.sparkSession).sparkContext.broadcast((models.vocabulary, models.single, models.pairs, models.gains))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, single, keys, both = shared.value
+        vocabulary, single, listed, gains = shared.value
         for batch in batches:
-            for first, hashes, row, rows in _word_runs(batch.column(1)):
+            for first, hashes, row, rows in _word_runs(batch.column(2)):
                 place, pair = _pairs(hashes, row, vocabulary)
-                at = np.minimum(np.searchsorted(keys, pair), max(0, len(keys) - 1))
-                known = keys[at] == pair if len(keys) else np.zeros(len(pair), bool)
-                n = np.bincount(row, minlength=rows)
-                corpus, target = (-np.bincount(row, np.where(known, both[k][at], single[k][place]) if len(keys) else single[k][place],
-                                               minlength=rows) / np.maximum(n, 1) for k in (0, 1))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:first + rows], pa.array(n, pa.int64()),
-                                                  *[pa.array(x, mask=n == 0) for x in (target, corpus, target - corpus)]],
-                                                 ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, target_loss double, corpus_loss double, score double")
+                at = np.minimum(np.searchsorted(listed, pair), max(0, len(listed) - 1))
+                known = listed[at] == pair if len(listed) else np.zeros(len(pair), bool)
+                sums = [np.bincount(row, single[k][place], minlength=rows) + np.bincount(row[known], gains[k][at[known]], minlength=rows)
+                        for k in (0, 1)]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=rows))])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[first:first + rows], batch.column(1)[first:first + rows],
+                     pa.array(np.bincount(row, minlength=rows), pa.int64()), *map(pa.array, sums),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pair[~known], pa.int64()))],
+                    ["row", "doc_id", "n_words", "corpus", "target", "pairs"])
+
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        run, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, corpus double, target double, pairs array<long>")
+    found = written(found, "listed-pairs")
+    more = (found.select("row", F.explode("pairs").alias("pair")).join(models.others, "pair").groupBy("row")
+            .agg(F.sum("corpus").alias("more_corpus"), F.sum("target").alias("more_target")))
+    loss = lambda k: F.when(F.col("n_words") > 0, -(F.col(k) + F.coalesce(f"more_{k}", F.lit(0.0))) / F.col("n_words")).alias(f"{k}_loss")
+    return found.drop("pairs").join(more, "row", "left").select("doc_id", "n_words", loss("target"), loss("corpus")).withColumn(
+        "score", F.col("target_loss") - F.col("corpus_loss"))

@@ -3,6 +3,7 @@
 All texts are made up for the tests, the credentials in them too.
 """
 
+import math
 import os
 import random
 import re
@@ -198,6 +199,20 @@ def test_tokens_equal_the_library(spark, docs, texts):
     assert byte_pairs.encode_documents(df.limit(0), path).count() == 0
 
 
+def losses(words, corpus, target):
+    """Mean loss of `words` under the models of both sets of texts, counted one by one."""
+    pairs = lambda texts: Counter(p for t in texts for p in zip([None, *t], t))
+    seen, size = pairs(corpus), len({w for t in corpus for w in t}) + 2
+    for texts in (corpus, target):
+        single, both = Counter(w for t in texts for w in t), pairs(texts)
+        before = Counter(a for a, _ in both.elements())
+        total = 0
+        for a, b in zip([None, *words], words):
+            alone = (single[b] + 0.5) / (sum(single.values()) + 0.5 * size)
+            total -= math.log(0.7 * both[a, b] / max(1, before[a]) + 0.3 * alone if seen[a, b] > 1 else alone)
+        yield total / len(words)
+
+
 def test_domain_scores(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(["red", "green", "blue"] if i % 2 else ["one", "two", "three"]) for _ in range(30))) for i in range(200)]
@@ -206,6 +221,11 @@ def test_domain_scores(spark):
     found = {r.doc_id: r for r in domain_scores.score_documents(df, models).collect()}
     assert max(found[i].score for i in range(1, 200, 2)) < min(found[i].score for i in range(0, 200, 2))
     assert found[200].score is None and found[201].n_words == 0 and found[202].n_words == 2
+    joined = domain_scores.learn_models(df, df.where("doc_id % 2 = 1 and doc_id < 100").select("doc_id"), listed=3)
+    for r in domain_scores.score_documents(df, joined).collect():  # pairs count the same, sent or joined
+        assert r.score == pytest.approx(found[r.doc_id].score) and r.n_words == found[r.doc_id].n_words
+    assert [found[5].corpus_loss, found[5].target_loss] == pytest.approx(list(losses(
+        rows[5][1].split(), [t.split() for _, t in rows] + [["unseen", "words"]], [t.split() for i, t in rows if i % 2 and i < 100])))
     empty = domain_scores.learn_models(df.limit(0), df.select("doc_id"))
     assert domain_scores.score_documents(df, empty).count() == 203
 
