@@ -3,8 +3,8 @@ batch backfill of the whole landing folder.
 
 A file loads whole or not at all: every non-blank line must be 'ok' (see
 `operators.landing`), otherwise nothing of it is appended. Loads are committed in
-the warehouse together with the paths they came from, so neither a replayed
-micro-batch nor a rerun of the backfill appends a file twice.
+the warehouse together with the paths they came from. Stream and backfill both leave
+out what either has taken before, so no file is appended twice, in whatever order they run.
 """
 
 from __future__ import annotations
@@ -65,6 +65,24 @@ def load_accepted(spark: SparkSession, wh: Warehouse, accepted: DataFrame, run_i
     report.write.mode("overwrite").parquet(f"{report_dir}/{run_id}")
 
 
+def load_new_files(spark: SparkSession, wh: Warehouse, lines: DataFrame, catalog: DataFrame,
+                   run_id: str, report_dir: str) -> None:
+    """Load those files of `lines` whose path no other run has loaded or judged.
+
+    A run that stopped part way is repeated under its `run_id`: its own files count as new,
+    and the entities that it has committed are skipped.
+    """
+    seen = wh.loaded_sources(except_run=run_id)
+    judged_log = f"{wh.root}/_landing_judged"
+    if _exists(spark, judged_log):
+        judged = spark.read.schema("path string, run_id string").parquet(judged_log)
+        seen = seen.unionByName(judged.where(~F.col("run_id").eqNullSafe(F.lit(run_id))).select("path"))
+    ensure_checkpoint_dir(spark)
+    fresh = lines.join(seen, "path", "left_anti").checkpoint()
+    load_accepted(spark, wh, accepted_lines(fresh, catalog), run_id, report_dir)
+    fresh.select("path", F.lit(run_id).alias("run_id")).distinct().write.mode("append").parquet(judged_log)
+
+
 def landing_stream_once(spark: SparkSession, landing_root: str, wh: Warehouse,
                         checkpoint: str, report_dir: str) -> None:
     """One available-now run of the landing stream: load every file that appeared
@@ -73,8 +91,7 @@ def landing_stream_once(spark: SparkSession, landing_root: str, wh: Warehouse,
     query_tag = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
 
     def on_batch(lines: DataFrame, epoch_id: int) -> None:
-        load_accepted(spark, wh, accepted_lines(lines, catalog),
-                      f"landing-stream-{query_tag}-{epoch_id}", report_dir)
+        load_new_files(spark, wh, lines, catalog, f"landing-stream-{query_tag}-{epoch_id}", report_dir)
 
     run_available_now(stream_landing_lines(spark, landing_root), checkpoint, "append", on_batch)
 
@@ -89,14 +106,7 @@ def backfill_once(spark: SparkSession, landing_root: str, wh: Warehouse,
     """
     run_id = run_id or uuid.uuid4().hex
     lines = read_landing_lines(spark, landing_root)
-    seen = wh.loaded_sources()
-    judged_log = f"{wh.root}/_landing_judged"
-    if _exists(spark, judged_log):
-        seen = seen.unionByName(spark.read.parquet(judged_log).select("path"))
-    ensure_checkpoint_dir(spark)
-    fresh = lines.join(seen, "path", "left_anti").checkpoint()
-    load_accepted(spark, wh, accepted_lines(fresh, _catalog(spark, wh)), run_id, report_dir)
-    fresh.select("path").distinct().write.mode("append").parquet(judged_log)
+    load_new_files(spark, wh, lines, _catalog(spark, wh), run_id, report_dir)
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{report_dir}/{run_id}")
 
 

@@ -15,11 +15,16 @@ def _whole_files(reader, root: str) -> DataFrame:
         f"{root.rstrip('/')}/landing", wholetext=True)
 
 
+def _plain_path(uri):
+    """A file's path as it was named: blanks and other signs are escaped in its URI."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """Split whole files into (path, line_no, line); line_no counts from 1. `path` is
     relative to the landing root, as in the landing log."""
     return files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), _RELATIVE, 1).alias("path"),
+        F.regexp_extract(_plain_path(F.col("_metadata.file_path")), _RELATIVE, 1).alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
     ).select("path", "landed_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
