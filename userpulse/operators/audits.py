@@ -3,7 +3,7 @@ dashboard deadline, and the field profile of what actually arrives (schema drift
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from userpulse.functions import json_values as J
@@ -90,3 +90,35 @@ def response_elements(responses_final: DataFrame) -> DataFrame:
     arr = J.as_array(F.try_element_at(env, F.col("entity")))
     return (responses_final.where(F.col("status") == 200)
             .select("entity", F.explode(arr).alias("value")))
+
+
+def page_coverage(judged: DataFrame) -> DataFrame:
+    """Per entity and run: records that the API announced, and how many were received.
+
+    `judged` has the pages' own `total` and `skip`. The latest 'ok' or 'empty' page with a
+    usable total announces the size; 'ok' pages cover positions from their skip on (0 when
+    unusable), and a position covered twice counts once. Counts are null without an
+    announcement.
+    """
+    def count(name: str) -> Column:
+        value = F.when(J.json_kind(F.col(name)) == "integer", F.try_variant_get(F.col(name), "$", "bigint"))
+        return F.when(value >= 0, value)
+
+    good = F.col("verdict").isin("ok", "empty")
+    pages = judged.select("entity", "run_date", "batch_id", "requested_at", "verdict", "n_records",
+                          F.when(good, count("total")).alias("total"), F.coalesce(count("skip"), F.lit(0)).alias("skip"))
+    runs = pages.groupBy("entity", "run_date").agg(F.max_by(
+        "total", F.when(F.col("total").isNotNull(), F.struct("requested_at", "batch_id"))).alias("announced"))
+    # Overlaps are found from the pages' first and last positions, in order: each page adds
+    # what lies beyond the farthest position covered before it.
+    covered = pages.where("verdict = 'ok'").join(runs, ["entity", "run_date"]).where("skip < announced").select(
+        "entity", "run_date", "batch_id", "skip",
+        F.least(F.col("announced") - F.col("skip"), F.col("n_records").cast("long")).alias("n"))
+    end = F.col("skip") + F.col("n")
+    before = Window.partitionBy("entity", "run_date").orderBy("skip", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(end - F.greatest("skip", F.coalesce(F.max(end).over(before), F.lit(0))), F.lit(0))
+    received = covered.withColumn("added", added).groupBy("entity", "run_date").agg(F.sum("added").alias("_received"))
+    got = F.when(F.col("announced").isNotNull(), F.coalesce("_received", F.lit(0)))
+    return runs.join(received, ["entity", "run_date"], "left").select(
+        "entity", "run_date", "announced", got.alias("received"), (F.col("announced") - got).alias("missing"),
+        F.coalesce(F.col("announced") == got, F.lit(False)).alias("complete"))

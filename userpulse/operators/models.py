@@ -45,52 +45,50 @@ def cluster_features(totals: DataFrame) -> DataFrame:
     return logged.select(*SUMMARY_KEY, *out)
 
 
-def _nearest(centroids: list[list[float]]) -> Column:
-    """Index of the nearest centroid by squared Euclidean distance (ties: lower index)."""
-    dims = len(centroids[0])
-    dists = []
-    for j, c in enumerate(centroids):
-        d = sum(((F.col(f"f{i}") - F.lit(float(c[i]))) ** 2 for i in range(dims)), F.lit(0.0))
-        dists.append(F.struct(d.alias("d"), F.lit(j).alias("j")))
-    return F.array_min(F.array(*dists))["j"]
-
-
-def _means(assigned: DataFrame, k: int, dims: int, previous: list[list[float]]) -> list[list[float]]:
-    """Centroids as member means: k x dims numbers, gathered to the driver."""
-    rows = assigned.groupBy("cluster").agg(*[F.avg(f"f{i}").alias(f"c{i}") for i in range(dims)])
-    found = {r.cluster: [r[f"c{i}"] for i in range(dims)] for r in rows.collect()}
-    return [found.get(j, previous[j]) for j in range(k)]
+def _nearest(centroids: dict[int, list[float]]) -> Column:
+    """Nearest centroid by squared Euclidean distance, as a struct (d, j); ties: lower number."""
+    dists = [F.struct(sum((F.col(f"f{i}") - F.lit(x)) ** 2 for i, x in enumerate(c)).alias("d"), F.lit(j).alias("j"))
+             for j, c in sorted(centroids.items())]
+    return F.array_min(F.array(*dists))
 
 
 def activity_clusters(features: DataFrame, k: int = 4, seed: int = 7,
-                      max_refinements: int = 100) -> tuple[DataFrame, list[list[float]]]:
-    """Assign every row of `features` (columns f0..f4) to one of k clusters.
+                      max_refinements: int = 1000) -> tuple[DataFrame, list[list[float]]]:
+    """Assign every row of `features` (columns f0, f1, ...) to one of k clusters.
 
     Spark ML's k-means provides the start; Lloyd steps then run until no row changes
-    cluster. Clusters are numbered by ascending first coordinate of their centroid.
-    Returns the assignment and the centroids.
+    cluster, each a single aggregate over the rows. A cluster left without rows starts anew
+    at the row farthest from its own centroid, so all k hold rows unless there are fewer
+    distinct ones. Clusters are numbered by ascending first coordinate of their centroid.
+    Returns the assignment and the centroids. Raises RuntimeError when rows still move after
+    `max_refinements` steps.
     """
-    dims = len([c for c in features.columns if re.fullmatch(r"f\d+", c)])
-    vec = VectorAssembler(inputCols=[f"f{i}" for i in range(dims)], outputCol="features")
+    dims = [f"f{i}" for i in range(len([c for c in features.columns if re.fullmatch(r"f\d+", c)]))]
     feats = features.checkpoint()
+    if feats.isEmpty():
+        return feats.withColumn("cluster", F.lit(None).cast("int")), []
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(
-        vec.transform(feats))
-    centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = feats.withColumn("cluster", _nearest(centroids)).checkpoint()
+        VectorAssembler(inputCols=dims, outputCol="features").transform(feats))
+    centroids = {j: [float(x) for x in c] for j, c in enumerate(model.clusterCenters())}
+    before: dict[int, list[float]] = {}
     for _ in range(max_refinements):
-        centroids = _means(assigned, k, dims, centroids)
-        moved = feats.withColumn("cluster", _nearest(centroids)).checkpoint()
-        stable = (moved.select(*SUMMARY_KEY, "cluster")
-                  .exceptAll(assigned.select(*SUMMARY_KEY, "cluster")).isEmpty())
-        assigned = moved
-        if stable:
+        moved = _nearest(before)["j"] != F.col("near.j") if before else F.lit(True)
+        found = (feats.withColumn("near", _nearest(centroids)).groupBy("near.j").agg(
+            F.count_if(moved).alias("moved"), F.array(*[F.avg(c) for c in dims]).alias("mean"),
+            F.max(F.struct("near.d", F.array(*dims).alias("at"))).alias("far")).collect())
+        means = {r.j: list(r.mean) for r in found}
+        farthest = max(r.far for r in found)
+        if len(means) < k and farthest.d > 0:
+            means[min(set(range(k)) - set(means))] = list(farthest["at"])
+        elif not any(r.moved for r in found):
             break
-    order = sorted(range(k), key=lambda j: (centroids[j][0], j))
-    rank = {old: new for new, old in enumerate(order)}
-    relabel = F.create_map(*[x for old, new in rank.items() for x in (F.lit(old), F.lit(new))])
-    result = assigned.select(*SUMMARY_KEY, *[f"f{i}" for i in range(dims)],
-                             relabel[F.col("cluster")].cast("int").alias("cluster"))
-    return result, [centroids[j] for j in order]
+        before, centroids = centroids, means
+    else:
+        raise RuntimeError(f"rows still change cluster after {max_refinements} refinements")
+    order = sorted(means, key=lambda j: (means[j][0], j))
+    number = F.create_map(*[F.lit(x) for new, old in enumerate(order) for x in (old, new)])
+    assigned = feats.withColumn("cluster", number[_nearest(centroids)["j"]].cast("int"))
+    return assigned, [means[j] for j in order]
 
 
 def todo_training_rows(todos: DataFrame) -> DataFrame:

@@ -65,8 +65,9 @@ def final_attempts(responses: DataFrame) -> DataFrame:
     return responses.groupBy("batch_id").agg(best.alias("_a")).select("batch_id", "_a.*")
 
 
-def judge_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add `verdict`, `n_records` and `records` (the page's array as array<variant>).
+def judge_pages(pages: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add `verdict`, `n_records`, `records` (the page's array as array<variant>) and the
+    page's own keys named in `keep` (as variants).
 
     Row-level only: the catalog is one row per entity and is broadcast, and every
     check is a higher-order function over the parsed array, so nothing is exploded.
@@ -90,12 +91,12 @@ def judge_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         *pages.columns, verdict.alias("verdict"),
         F.when((F.col("status") == 200) & F.col("records").isNotNull(), F.size("records"))
         .cast("int").alias("n_records"),
-        "records")
+        "records", *[F.try_element_at("_env", F.lit(k)).alias(k) for k in keep])
 
 
-def judged_batches(responses: DataFrame, catalog: DataFrame) -> DataFrame:
+def judged_batches(responses: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every batch judged on its highest attempt (all columns of that attempt kept)."""
-    return judge_pages(final_attempts(by_batch(responses)), catalog)
+    return judge_pages(final_attempts(by_batch(responses)), catalog, keep)
 
 
 def response_validation(judged: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ Two modes:
   * incremental: only ids absent from the raw table before the run are appended,
     each in its latest version, so a rerun appends nothing.
 
+A record holding a value that its raw table would have to round or drop (1.239 for a
+column with two decimals) is not appended. It is kept whole beside the load, as JSON text
+(`Warehouse.beside("held_back")`).
+
 Appends go through `sources.warehouse.Warehouse`, one load per entity and run. A
 run has a `run_id`; starting it again with the same id skips the entities whose
 load already committed, and a load that was written but not committed is never
@@ -26,9 +30,9 @@ from pyspark.sql import functions as F
 from userpulse.model import ENTITIES, RAW_TABLES
 from userpulse.operators import config, cursors, insights, records, responses, summary
 from userpulse.plans.common import warehouse_dir
-from userpulse.session import ensure_checkpoint_dir
+from userpulse.session import ensure_checkpoint_dir, fresh_dir
 from userpulse.sources import staging
-from userpulse.sources.tables import read_table, replace_table, table_path
+from userpulse.sources.tables import read_table, replace_table, stored, table_path
 from userpulse.sources.warehouse import Warehouse
 
 
@@ -57,13 +61,6 @@ def _enabled(sources: DataFrame) -> list[tuple[str, str]]:
     return sorted((r.entity, r.raw_table) for r in rows)
 
 
-def _as_table_rows(recs: DataFrame, schema) -> DataFrame:
-    """Records (VARIANT `value`) as rows of the raw table: matched by column name,
-    missing columns null."""
-    return recs.select(F.try_variant_get("value", "$", schema.simpleString()).alias("_r")) \
-        .select("_r.*")
-
-
 def run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sources: DataFrame,
             incremental: bool = False, run_id: str | None = None,
             on_step: Callable[[str], None] | None = None) -> DataFrame:
@@ -82,29 +79,37 @@ def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sourc
     enabled = _enabled(sources)
     catalog = responses.entity_columns(
         spark, {e: wh.read(t).schema for e, t in enabled})
-    judged = responses.judged_batches(api_responses, catalog).checkpoint()
+    scratch = fresh_dir(spark, "elt-run")
+    judged = stored(responses.judged_batches(api_responses, catalog), f"{scratch}/judged")
     step("validated")
     replace_table(responses.rejected_responses(judged), wh.path("quarantine_responses"))
     step("quarantined")
-    good = responses.ok_records(judged).checkpoint()
-    staging.stage_records(good.where(F.col("entity").isin([e for e, _ in enabled])),
-                          wh.path("staging"), materialize=False)
+    schemas = {e: wh.read(t).schema for e, t in enabled}
+    good = responses.ok_records(judged).where(F.col("entity").isin(list(schemas)))
+    good = stored(good.withColumn("kept", records.kept_by_table(schemas)), f"{scratch}/records", "entity")
+    staging.stage_records(good, wh.path("staging"), materialize=False)
     step("staged")
     finished = {r.entity for r in wh.committed_runs(run_id).select("entity").distinct().collect()}
     # One row per entity: which entities have an 'ok' page to load.
-    loadable = {r.entity for r in judged.where(F.col("verdict") == "ok")
-                .select("entity").distinct().collect()}
+    loadable = {r.entity: r.odd for r in good.groupBy("entity")
+                .agg(F.count_if(~F.col("kept")).alias("odd")).collect()}
     for entity, raw_table in enabled:
         if entity in finished or entity not in loadable:
             continue
         recs = good.where(F.col("entity") == entity)
-        pages = judged.where((F.col("entity") == entity) & (F.col("verdict") == "ok"))
+        beside = {}
+        if loadable[entity]:
+            beside["held_back"] = recs.where(~F.col("kept")).select(
+                "entity", F.col("batch_id").cast("string").alias("source"),
+                F.col("pos").cast("int").alias("pos"), F.to_json("value").alias("record"))
+        recs = recs.where("kept")
         if incremental:
             fresh = records.without_present(recs, {entity: wh.read(raw_table)})
-            recs = records.latest_versions(fresh).select("entity", "id", "latest.value")
-        schema = wh.read(raw_table).schema
-        wh.append(raw_table, entity, _as_table_rows(recs, schema), run_id,
-                  batch_ids=pages.select("batch_id"),
+            recs = stored(records.latest_versions(fresh).select(
+                "entity", F.col("latest.run_date").alias("run_date"), "latest.batch_id", "latest.value"),
+                f"{scratch}/new-{entity}")
+        beside["pages"] = recs.groupBy("entity", "run_date", "batch_id").agg(F.count(F.lit(1)).alias("records"))
+        wh.append(raw_table, entity, records.as_table_rows(recs, schemas[entity]), run_id, beside=beside,
                   before_commit=lambda e=entity: step(f"written:{e}"))
         step(f"appended:{entity}")
     cur = cursors.entity_cursors(judged).checkpoint()

@@ -101,6 +101,12 @@ def load_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.load_audit_report(pages, raw(spark, tables_dir))
 
 
+def page_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each collection, as announced by its pages, every run received."""
+    pages = responses.judged_batches(attempts(spark, tables_dir), catalog(spark, tables_dir), ("total", "skip"))
+    return audits.page_coverage(pages)
+
+
 def freshness_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.freshness_sla_report(judged(spark, tables_dir))
 

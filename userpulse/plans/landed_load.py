@@ -2,7 +2,8 @@
 batch backfill of the whole landing folder.
 
 A file loads whole or not at all: every non-blank line must be 'ok' (see
-`operators.landing`), otherwise nothing of it is appended. Loads are committed in
+`operators.landing`), otherwise nothing of it is appended. Of a file that loads, records
+that a raw table would have to change are kept beside the load instead. Loads are committed in
 the warehouse together with the paths they came from. Stream and backfill both leave
 out what either has taken before, so no file is appended twice, in whatever order they run.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userpulse.model import RAW_TABLES
-from userpulse.operators import landing
+from userpulse.operators import landing, records
 from userpulse.operators.responses import entity_columns
 from userpulse.session import ensure_checkpoint_dir
 from userpulse.sources.landing_files import read_landing_lines, stream_landing_lines
@@ -48,7 +49,8 @@ def load_accepted(spark: SparkSession, wh: Warehouse, accepted: DataFrame, run_i
     # Materialise before any append: the inputs may be defined against the load log,
     # which the appends below change.
     ensure_checkpoint_dir(spark)
-    accepted = accepted.checkpoint()
+    schemas = {e: wh.read(t).schema for e, t in RAW_TABLES.items()}
+    accepted = accepted.withColumn("kept", records.kept_by_table(schemas)).checkpoint()
     done = {r.entity for r in wh.committed_runs(run_id).select("entity").distinct().collect()}
     for entity, table in sorted(RAW_TABLES.items()):
         if entity in done:
@@ -56,11 +58,13 @@ def load_accepted(spark: SparkSession, wh: Warehouse, accepted: DataFrame, run_i
         rows = accepted.where(F.col("entity") == entity)
         if rows.isEmpty():
             continue
-        schema = wh.read(table).schema
-        typed = rows.select(F.try_variant_get("value", "$", schema.simpleString()).alias("_r")) \
-            .select("_r.*")
-        wh.append(table, entity, typed, run_id, sources=rows.select("path"))
-    report = accepted.select("entity", "path", "line_no",
+        files = rows.groupBy("entity", landing.path_run_date(F.col("path")).alias("run_date"), "path").agg(
+            F.count_if("kept").alias("records"))
+        held_back = rows.where(~F.col("kept")).select(
+            "entity", F.col("path").alias("source"), F.col("line_no").alias("pos"), F.to_json("value").alias("record"))
+        wh.append(table, entity, records.as_table_rows(rows.where("kept"), schemas[entity]), run_id,
+                  beside={"sources": files, "held_back": held_back})
+    report = accepted.where("kept").select("entity", "path", "line_no",
                              *landing.landed_record_columns(F.col("record")))
     report.write.mode("overwrite").parquet(f"{report_dir}/{run_id}")
 
@@ -72,7 +76,7 @@ def load_new_files(spark: SparkSession, wh: Warehouse, lines: DataFrame, catalog
     A run that stopped part way is repeated under its `run_id`: its own files count as new,
     and the entities that it has committed are skipped.
     """
-    seen = wh.loaded_sources(except_run=run_id)
+    seen = wh.beside("sources", except_run=run_id).select("path")
     judged_log = f"{wh.root}/_landing_judged"
     if _exists(spark, judged_log):
         judged = spark.read.schema("path string, run_id string").parquet(judged_log)
@@ -110,6 +114,15 @@ def backfill_once(spark: SparkSession, landing_root: str, wh: Warehouse,
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{report_dir}/{run_id}")
 
 
+def entity_load_history(wh: Warehouse) -> DataFrame:
+    """Per entity and run date, what is committed to the raw tables: records, and the pages
+    and landed files that they came in. Tables adopted as they were don't count."""
+    pages = wh.beside("pages").select("entity", "run_date", "records", F.lit(1).alias("pages"), F.lit(0).alias("files"))
+    files = wh.beside("sources").select("entity", "run_date", "records", F.lit(0).alias("pages"), F.lit(1).alias("files"))
+    return pages.union(files).groupBy("entity", "run_date").agg(
+        *[F.sum(c).alias(c) for c in ("records", "pages", "files")])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,14 +1,12 @@
 """A keyed current-state table per entity, merged from validated pages.
 
-The table lives in one folder with two parts:
-  merged_batches/  one row per batch already merged (append-only log)
-  state/v=<n>/     the state after the n-th merge, one row per (entity, id)
+Each merge writes a new version of the table in a folder of its own:
+  v=<n>/merged/  one row per batch merged so far
+  v=<n>/rows/    the state after the n-th merge, one row per (entity, id)
 
-A merge reads the latest state version, merges only batches not yet in the log,
-writes the next version and then appends the merged batch ids to the log.
-Merging the same batches again therefore changes nothing, and because each version
-is written once and never overwritten, a merge that dies half way leaves the
-previous version intact.
+The rows are written last, and a version without its finished rows does not count. So a
+merge that stops at any point leaves the version before it, together with the batches
+that one holds, and merging the same batches again changes nothing.
 """
 
 from __future__ import annotations
@@ -24,36 +22,25 @@ class CurrentStateStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/merged_batches"
-        self.state_root = f"{self.root}/state"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    def _versions(self) -> dict[int, bool]:
+        """Number of every version begun, and whether it was finished."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path(self.root)):
+            return {}
+        names = [status.getPath().getName() for status in fs.listStatus(path(self.root))]
+        return {int(n[2:]): fs.exists(path(f"{self.root}/{n}/rows/_SUCCESS")) for n in names if n.startswith("v=")}
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.state_root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self._exists(f"{self.state_root}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _latest(self, part: str) -> DataFrame | None:
+        done = [n for n, finished in self._versions().items() if finished]
+        return self.spark.read.parquet(f"{self.root}/v={max(done)}/{part}") if done else None
 
     def state(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.state_root}/v={versions[-1]}")
+        return self._latest("rows")
 
     def merged_batches(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.log_path) if self._exists(self.log_path) else None
+        return self._latest("merged")
 
     def merge(self, judged: DataFrame) -> None:
         """Merge every 'ok' page of `judged` that was not merged before."""
@@ -64,11 +51,11 @@ class CurrentStateStore:
         pages = pages.checkpoint()
         if pages.isEmpty():
             return
-        merged = R.merge_current_state(self.state(), responses.ok_records(pages))
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        merged.write.parquet(f"{self.state_root}/v={nxt}")
-        pages.select("batch_id").write.mode("append").parquet(self.log_path)
+        merged = pages.select("batch_id")
+        version = f"{self.root}/v={max(self._versions(), default=0) + 1}"
+        state = R.merge_current_state(self.state(), responses.ok_records(pages))
+        (merged if done is None else done.union(merged)).write.parquet(f"{version}/merged")
+        state.write.parquet(f"{version}/rows")
 
     def view(self) -> DataFrame:
         state = self.state()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userpulse.model import RAW_TABLES
-from userpulse.operators import approx, insights, quality, summary
+from userpulse.operators import approx, insights, products, quality, summary
 from userpulse.plans.common import raw, totals, warehouse_dir
 from userpulse.sources.tables import replace_table
 
@@ -93,6 +93,14 @@ def dashboard_metrics(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
+def product_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_sales(raw(spark, tables_dir)["carts"])
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.bought_together(raw(spark, tables_dir)["carts"])
+
+
 def _named_raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {RAW_TABLES[e]: df for e, df in raw(spark, tables_dir).items()}
 

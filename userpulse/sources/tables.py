@@ -27,7 +27,8 @@ def replace_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def append_table(df: DataFrame, path: str) -> str:
-    """Append `df` to the Parquet table at `path`, matching columns by name."""
-    df.write.mode("append").parquet(path)
-    return path
+def stored(df: DataFrame, path: str, *partition: str) -> DataFrame:
+    """`df` written once to the new folder `path` and read from there: later steps read only
+    the columns (and, with `partition`, the partitions) that they need."""
+    df.write.partitionBy(*partition).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
