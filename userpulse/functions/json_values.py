@@ -106,31 +106,30 @@ def fits(column_kind: Column, value: Column) -> Column:
     return fits_kind(column_kind, json_kind(value), value)
 
 
-def keeps(data_type: T.DataType, value: Column) -> Column:
-    """Whether a column of `data_type` stores the JSON `value` without changing it, nested
-    values included: 1.239 is not kept by DECIMAL(18,2), nor "x7" by BIGINT.
+def keeps(data_type: T.DataType, value: Column, path: str = "$") -> Column:
+    """Whether a column of `data_type` stores the JSON at `path` of `value` without changing
+    it, nested values included: 1.239 is not kept by DECIMAL(18,2), nor "x7" by BIGINT.
 
     Null and absent values are kept by any column. A floating-point column keeps the number
     nearest to the one given. Fields that a struct does not declare are not looked at.
     """
-    typed = F.try_variant_get(value, "$", data_type.simpleString())
+    get = lambda as_type: F.try_variant_get(value, path, as_type)
+    nothing = get("variant").isNull() | F.is_variant_null(get("variant"))
+    typed = get(data_type.simpleString())
     if isinstance(data_type, T.StructType):
-        fields = as_object(value)
-        kept = fields.isNotNull()
+        kept = get("struct<>").isNotNull()
         for field in data_type.fields:
-            kept = kept & keeps(field.dataType, F.try_element_at(fields, F.lit(field.name)))
+            kept = kept & keeps(field.dataType, value, f'{path}["{field.name}"]')
     elif isinstance(data_type, T.ArrayType):
-        items = as_array(value)
-        kept = items.isNotNull() & F.forall(items, lambda item: keeps(data_type.elementType, item))
+        kept = F.forall(get(ARRAY), lambda item: keeps(data_type.elementType, item))
     elif isinstance(data_type, T.IntegralType | T.DecimalType):
         whole_digits = 20 if isinstance(data_type, T.IntegralType) else data_type.precision - data_type.scale
-        exact = F.try_variant_get(value, "$", f"decimal(38,{38 - whole_digits})")
-        kept = typed.isNotNull() & (exact == typed) & (F.schema_of_variant(value) != "STRING")
+        kept = (get(f"decimal(38,{38 - whole_digits})") == typed) & (F.schema_of_variant(get("variant")) != "STRING")
     elif isinstance(data_type, T.FractionalType | T.BooleanType):
-        kept = typed.isNotNull() & (F.schema_of_variant(value) != "STRING")
+        kept = typed.isNotNull() & (F.schema_of_variant(get("variant")) != "STRING")
     else:
-        kept = typed.isNotNull()
-    return value.isNull() | F.is_variant_null(value) | F.coalesce(kept, F.lit(False))
+        return typed.isNotNull() | nothing
+    return F.coalesce(kept, F.lit(False)) | nothing
 
 
 def integer_id(record: Column) -> Column:

@@ -80,7 +80,9 @@ def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sourc
     catalog = responses.entity_columns(
         spark, {e: wh.read(t).schema for e, t in enabled})
     scratch = fresh_dir(spark, "elt-run")
-    judged = stored(responses.judged_batches(api_responses, catalog), f"{scratch}/judged")
+    # A checkpoint keeps the pages spread as they were judged; a small table read back would
+    # put them in one task, and their records cost more to check than their size tells.
+    judged = responses.judged_batches(api_responses, catalog).checkpoint()
     step("validated")
     replace_table(responses.rejected_responses(judged), wh.path("quarantine_responses"))
     step("quarantined")
