@@ -2,8 +2,10 @@
 
 A gear hash rolls over each text and cuts it, before a word, wherever its top bits are
 zero. The cuts depend on the 16 bytes before them alone, so text put in or taken out moves
-only the chunks next to it, and a passage has the same chunks wherever it stands. Chunks
-are compared by digest; the document with the smallest doc_id keeps its copy.
+only the cuts next to it, and a passage has the same ones wherever it stands. From each cut
+a chunk reaches to the next one, and further until it is as long as a passage must be: a
+common phrase alone is never a repeat. So chunks overlap. They are compared by digest; the
+document with the smallest doc_id keeps its copy.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.storage import filter_bits, has_slot, long_texts, written
-from llm.text_arrays import slices, word_hashes, words
+from llm.text_arrays import run_hashes, slices, word_hashes, words
 
 WINDOW = 16  # bytes that a 16-bit gear hash remembers
-CUT_BITS = 2  # a chunk has 2**CUT_BITS words on average
+CUT_BITS = 2  # a cut comes every 2**CUT_BITS words on average
 FILTER_BITS = 1 << 25  # of the filter for chunks without a repeat, 4 MB
-MIN_WORDS = 25  # of neighbouring repeated chunks: fewer words in a row stay
+MIN_WORDS = 25  # of a passage: fewer repeated words in a row stay
 
 _GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 2**16, 256, dtype=np.uint16)
 
@@ -34,8 +36,8 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per slice: first row, then each chunk's row, start and end byte in its text, number of words, digest."""
+def chunks(texts: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per slice: each chunk's row, start and end byte in its text, digest. Every chunk has `least` words or more."""
     for first, data, offsets in slices(texts):
         start, end, row = words(data, offsets)
         if not len(start):
@@ -43,70 +45,75 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         cut = (gear_hashes(data)[start - 1] >> np.uint16(16 - CUT_BITS) == 0) & (start - offsets[row] >= WINDOW)
         cut |= np.diff(row, prepend=-1) > 0
         at = np.flatnonzero(cut)
-        n = np.diff(np.append(at, len(start)))
-        a, b, owner = start[at], end[at + n - 1], row[at]
-        yield first, owner + first, a - offsets[owner], b - offsets[owner], n, word_hashes(data, a, b, lower=False)
-
-
-def _chunk_rows(wanted: np.ndarray | None = None):
+        to = np.maximum(np.append(at[1:], len(start)), at + least)
+        ends = np.flatnonzero(np.diff(row, append=-1)) + 1  # of the texts; each one's last words are a chunk too
+        at, to = np.concatenate([at, ends - least]), np.concatenate([to, ends])
+        whole = (at >= 0) & (to <= len(start))
+        at, to = at[whole], to[whole]
+        whole = row[at] == row[to - 1]
+        at, to = at[whole], to[whole]
+        owner = row[at]
+        yield (owner + first, start[at] - offsets[owner], end[to - 1] - offsets[owner],
+               run_hashes(word_hashes(data, start, end, lower=False), at, to))
+
+
+def _chunk_rows(least: int, wanted: np.ndarray | None = None):
     """Arrow batches of (id, text) to chunks; with a bit filter, only those whose digest may be in it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for _, row, a, b, n, digest in chunks(batch.column(1)):
+            for row, a, b, digest in chunks(batch.column(1), least):
                 digest = digest.view(np.int64)
                 if wanted is not None:
                     some = has_slot(wanted, digest & (FILTER_BITS - 1))
-                    row, a, b, n, digest = row[some], a[some], b[some], n[some], digest[some]
+                    row, a, b, digest = row[some], a[some], b[some], digest[some]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest), ids.take(pa.array(row)), pa.array(a, pa.int32()), pa.array(b, pa.int32()),
-                     pa.array(n, pa.int32())], ["digest", "doc_id", "start", "end", "n_words"])
+                    [pa.array(digest), ids.take(pa.array(row)), pa.array(a, pa.int32()), pa.array(b, pa.int32())],
+                    ["digest", "doc_id", "start", "end"])
     return run
 
 
-def _without(text: str | None, found: list | None, least: int) -> tuple[str | None, int]:
-    """`text` without its runs of repeated chunks of `least` words or more; the words removed."""
+def _without(text: str | None, found: list | None) -> tuple[str | None, int]:
+    """`text` without its repeated chunks; the words removed."""
     if not found:
         return text, 0
     data, kept, removed, done = text.encode(), [], 0, 0
     runs: list[list[int]] = []
-    for a, b, n in sorted({(x["start"], x["end"], x["n_words"]) for x in found}):
+    for a, b in sorted({(x["start"], x["end"]) for x in found}):
         if runs and not data[runs[-1][1]:a].strip(b" \t\n\x0b\x0c\r"):
-            runs[-1][1:] = [b, runs[-1][2] + n]
+            runs[-1][1] = max(runs[-1][1], b)
         else:
-            runs.append([a, b, n])
-    for a, b, n in runs:
-        if n >= least:
-            kept.append(data[done:a].rstrip(b" \t") if data[b:b + 1] in (b"", b"\n") else data[done:a])
-            done = b if not data[b:b + 1] == b" " else b + 1
-            removed += n
-    return (b"".join([*kept, data[done:]]).decode() if removed else text), removed
+            runs.append([a, b])
+    for a, b in runs:
+        kept.append(data[done:a].rstrip(b" \t") if data[b:b + 1] in (b"", b"\n") else data[done:a])
+        done = b if not data[b:b + 1] == b" " else b + 1
+        removed += len(data[a:b].split())
+    return b"".join([*kept, data[done:]]).decode(), removed
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`docs` with `text` cut and a column `removed_words` (long) added.
 
-    A passage of `min_words` words or more, in whole chunks, that a document with a smaller
-    doc_id holds as well is taken out; up to a few words at its ends stay, where chunks
-    reach over into other text. A whole copy is left with an empty text. Repeats inside one
+    A passage of `min_words` words or more that one document with a smaller doc_id holds as
+    well is taken out; up to a few words at its ends stay, where chunks reach over into
+    other text. A whole copy is left with an empty text. Repeats inside one
     document stay, as do rows with the same doc_id, which count as one document. Null
     texts stay null, and rows without doc_id stay as they are.
     """
     long_texts(docs.sparkSession)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    columns = "digest long, doc_id long, start int, end int, n_words int"
-    repeated = (keyed.mapInArrow(_chunk_rows(), columns).groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+    columns = "digest long, doc_id long, start int, end int"
+    repeated = (keyed.mapInArrow(_chunk_rows(min_words), columns).groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
                 .where("keeper < last").select("digest", "keeper"))
     repeated = written(repeated, "repeated-digests")
     bits = filter_bits(F.col("digest").bitwiseAND(F.lit(FILTER_BITS - 1)), repeated, FILTER_BITS)
-    found = keyed.mapInArrow(_chunk_rows(bits), columns).join(repeated, "digest").where("doc_id > keeper")
-    found = (found.groupBy("doc_id").agg(F.sum("n_words").alias("n"), F.collect_list(F.struct("start", "end", "n_words")).alias("found"))
-             .where(F.col("n") >= min_words).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found")))
+    found = keyed.mapInArrow(_chunk_rows(min_words, bits), columns).join(repeated, "digest").where("doc_id > keeper")
+    found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_found"))
     found = written(found, "repeated-chunks")
 
     @F.udf("text string, removed long", useArrow=True)
     def cut(text, found):
-        return _without(text, found, min_words)
+        return _without(text, found)
 
     joined = docs.join(found, F.col("doc_id").cast("long") == F.col("_id"), "left")
     joined = joined.withColumn("_cut", F.when(F.col("_found").isNotNull(), cut("text", "_found")))

@@ -82,6 +82,13 @@ def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: boo
     return mix((total[end] - total[start]) * _power(_BASE_INVERSE, len(data) + 1)[start])
 
 
+def run_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of words, by the hashes of all words; white space doesn't count."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power(_BASE, len(hashes)), out=total[1:])
+    return mix((total[end] - total[start]) * _power(_BASE_INVERSE, len(hashes) + 1)[start])
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of every row.
 

@@ -82,11 +82,20 @@ def test_repeated_passages_go_and_the_rest_stays(docs, texts):
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_several_documents_are_no_passage(spark):
+    words = [f"word{i}" for i in range(200)]
+    parts = [" ".join(words[i:i + 24]) for i in range(0, 190, 6)]  # every phrase stands in one of them
+    df = spark.createDataFrame(list(enumerate([*parts, " ".join(words), " ".join(words[50:120])])), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(df).collect()}
+    assert found[len(parts)].text == " ".join(words) and found[len(parts)].removed_words == 0
+    assert found[len(parts) + 1].removed_words > 50  # one document holds it as a whole
+
+
 def test_cuts_move_with_the_text():
     import pyarrow as pa
     text = prose(random.Random(5), 400)
-    (_, _, _, _, _, a), = repeated_passages.chunks(pa.array([text]))
-    (_, _, _, _, _, b), = repeated_passages.chunks(pa.array(["put in front " + text]))
+    (_, _, _, a), = repeated_passages.chunks(pa.array([text]), 25)
+    (_, _, _, b), = repeated_passages.chunks(pa.array(["put in front " + text]), 25)
     assert len(set(a.tolist()) - set(b.tolist())) <= 3
 
 
