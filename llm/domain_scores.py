@@ -1,11 +1,11 @@
 """How much a text is like a target domain: cross-entropy difference of two language models.
 
-Both models interpolate bigrams with unigrams in the same way and share one vocabulary,
-taken from the whole corpus. One learns from the target documents, the other from all. Each
-token is scored by both, and a document's score is the mean of the differences.
+Both models interpolate bigrams with unigrams in the same way and share one vocabulary: all
+words of the corpus. One learns from the target documents, the other from all. Each token is
+scored by both, and a document's score is the mean of the differences.
 
-The most frequent pairs of words go to every task. The others, whose number grows with the
-corpus, stay a table, which is joined to the pairs that documents hold.
+The most frequent words and pairs of words go to every task. The others, whose number grows
+with the corpus, stay a table, which is joined to those that documents hold.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.storage import long_texts, written
-from llm.text_arrays import slices, word_hashes, words
+from llm.text_arrays import mix, slices, word_hashes, words
 
-VOCABULARY = 1 << 16  # most frequent words; the others share the place after them
-LISTED = 1 << 20  # most frequent pairs, sent to every task; the others are joined
-LEAST_SEEN = 2  # a pair seen once tells only of the text that has it
+LISTED_WORDS = 1 << 16  # most frequent words, sent to every task; the others are joined
+LISTED = 1 << 20  # most frequent pairs of listed words, sent to every task; the others are joined
 BATCH = 1500  # documents counted at once
 BIGRAM_SHARE = 0.7  # of a known pair's probability that comes from the pair's own counts
 
@@ -31,11 +30,11 @@ BIGRAM_SHARE = 0.7  # of a known pair's probability that comes from the pair's o
 @dataclass(frozen=True)
 class Models:
     """Both models; first the corpus, then the target. A pair's gain is what it adds to its second word's log-probability."""
-    vocabulary: np.ndarray  # word hashes, sorted
-    single: np.ndarray  # log-probability of each word
-    pairs: np.ndarray  # the listed ones, sorted
+    vocabulary: np.ndarray  # hashes of the listed words, sorted
+    single: np.ndarray  # log-probability of each listed word, and last of an unseen one
+    pairs: np.ndarray  # keys of the listed ones, sorted
     gains: np.ndarray  # of the listed pairs
-    others: DataFrame  # pair, corpus and target: the gains of all other pairs
+    others: DataFrame  # key, corpus and target: the gains of all other pairs, and of all other words over an unseen one
 
 
 def _word_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
@@ -45,20 +44,32 @@ def _word_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, i
         yield first, word_hashes(data, start, end).view(np.int64), row, len(offsets) - 1
 
 
-def _pairs(hashes: np.ndarray, row: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's place in the vocabulary, and its pair with the word before it; the first word of a text follows place 0."""
-    at = np.minimum(np.searchsorted(vocabulary, hashes), max(0, len(vocabulary) - 1))
-    place = np.where(vocabulary[at] == hashes, at + 1, len(vocabulary) + 1) if len(vocabulary) else np.ones(len(hashes), np.int64)
-    before = np.concatenate([[0], place[:-1]])[:len(place)]
+def _codes(hashes: np.ndarray, row: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code of the word before each word, and its own: a listed word's place from 1, another's hash, made negative.
+
+    The first word of a text follows code 0.
+    """
+    code = hashes | np.int64(-1 << 63)
+    if len(vocabulary):
+        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+        code = np.where(vocabulary[at] == hashes, at + 1, code)
+    before = np.concatenate([[0], code[:-1]])[:len(code)]
     before[np.diff(row, prepend=-1) > 0] = 0
-    return place, before << 32 | place
+    return before, code
+
+
+def _pair_keys(before: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """One number for each pair: both places, or a hash if a word isn't listed."""
+    keys, rare = before << 32 | code, np.flatnonzero((before < 0) | (code < 0))
+    keys[rare] = mix(mix(before[rare].view(np.uint64)) + code[rare].view(np.uint64)).view(np.int64)
+    return keys
 
 
-def learn_models(docs: DataFrame, target_ids: DataFrame, listed: int = LISTED) -> Models:
+def learn_models(docs: DataFrame, target_ids: DataFrame, listed: int = LISTED, listed_words: int = LISTED_WORDS) -> Models:
     """Both models over one vocabulary: of all `docs`, and of those that `target_ids` (doc_id) names.
 
-    Each pair of words seen LEAST_SEEN times or more counts. `listed` only sets how many of
-    them are sent to tasks instead of joined; scores don't depend on it.
+    Every word and every pair of words counts. `listed` and `listed_words` only set how many
+    of them are sent to tasks instead of joined; scores don't depend on them.
     """
     long_texts(docs.sparkSession)
 
@@ -68,7 +79,7 @@ def learn_models(docs: DataFrame, target_ids: DataFrame, listed: int = LISTED) -
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toArrow()
+    top = counts.orderBy(F.desc("n"), "word").limit(listed_words).select("word").toArrow()
     vocabulary = np.sort(top["word"].to_numpy())
 
     picked = target_ids.where("doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
@@ -77,44 +88,73 @@ def learn_models(docs: DataFrame, target_ids: DataFrame, listed: int = LISTED) -
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(a, BATCH) for b in batches for a in range(0, b.num_rows, BATCH)):
             target = batch.column(1).to_numpy(zero_copy_only=False)
-            keys, own = [], []
+            codes, own = [], []
             for first, hashes, row, _ in _word_runs(batch.column(0)):
-                keys.append(_pairs(hashes, row, vocabulary)[1])
+                codes.append(np.stack(_codes(hashes, row, vocabulary)))
                 own.append(target[first + row])
-            found, where, n = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+            codes = np.concatenate(codes, axis=1)
+            found, where, n = np.unique(_pair_keys(*codes), return_inverse=True, return_counts=True)
             hits = np.bincount(where[np.concatenate(own).astype(bool)], minlength=len(found))
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(hits)], ["pair", "n", "target"])
-
-    pairs = (told.select("text", F.col("_id").isNotNull().alias("target")).mapInArrow(count_pairs, "pair long, n long, target long")
-             .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("target").alias("target")))
-    pairs = written(pairs, "pairs")
-    place = lambda c: c.bitwiseAND(F.lit(0xFFFFFFFF))
-    single = pairs.groupBy(place(F.col("pair")).alias("word")).agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toArrow()
-    unigrams = np.zeros((2, len(vocabulary) + 2))
-    unigrams[:, single["word"].to_numpy()] = single["n"].to_numpy(), single["target"].to_numpy()
-    contexts = pairs.groupBy(F.shiftright("pair", 32).alias("word")).agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toArrow()
-    before = np.zeros((2, len(vocabulary) + 2))
-    before[:, contexts["word"].to_numpy()] = contexts["n"].to_numpy(), contexts["target"].to_numpy()
-    smooth = (unigrams + 0.5) / (unigrams + 0.5).sum(1, keepdims=True)
-
-    def gains(pair: np.ndarray, n: np.ndarray, target: np.ndarray) -> np.ndarray:
-        own = np.stack([n, target]) / np.maximum(before[:, pair >> 32], 1)
-        return np.log(BIGRAM_SHARE * own / smooth[:, pair & 0xFFFFFFFF] + 1 - BIGRAM_SHARE)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pair = np.zeros((2, len(found)), np.int64)
+            pair[:, where] = codes
+            yield pa.RecordBatch.from_arrays([*map(pa.array, pair), pa.array(n), pa.array(hits)], ["before", "word", "n", "target"])
+
+    sums = [F.sum("n").alias("n"), F.sum("target").alias("target")]
+    pairs = written(told.select("text", F.col("_id").isNotNull().alias("target"))
+                    .mapInArrow(count_pairs, "before long, word long, n long, target long").groupBy("before", "word").agg(*sums), "pairs")
+
+    def of_words(column: str) -> tuple[np.ndarray, DataFrame]:
+        """Counts of the listed words in this place of a pair, by code, and a table of the others'."""
+        all_words = written(pairs.groupBy(F.col(column).alias("code")).agg(*sums), "words")
+        rows = all_words.where("code >= 0").toArrow()
+        found = np.zeros((2, len(vocabulary) + 2))
+        found[:, rows["code"].to_numpy()] = rows["n"].to_numpy(), rows["target"].to_numpy()
+        return found, all_words.where("code < 0")
+
+    unigrams, rare = of_words("word")
+    before, rare_before = of_words("before")
+    more = rare.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
+    total = (unigrams + 0.5).sum(1) + np.array(more[1:]) + 0.5 * more[0]
+    smooth = (unigrams + 0.5) / total[:, None]
+
+    def gains(own: np.ndarray, context: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        return np.log(BIGRAM_SHARE * own / np.maximum(context, 1) / alone + 1 - BIGRAM_SHARE)
+
+    def weigh(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and gains of pairs; counts of words that aren't listed stand in further columns."""
+        a, b, n, target, *counted = (c.to_numpy(zero_copy_only=False) if isinstance(c, pa.Array) else c.to_numpy() for c in batch.columns)
+        context, alone = before[:, np.maximum(a, 0)], smooth[:, np.maximum(b, 0)]
+        if counted:
+            context = np.where(a < 0, np.stack(counted[:2]), context)
+            alone = np.where(b < 0, (np.stack(counted[2:]) + 0.5) / total[:, None], alone)
+        return _pair_keys(a, b), gains(np.stack([n, target]), context, alone)
+
+    def weigh_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            corpus, own = gains(*(c.to_numpy() for c in batch.columns))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(corpus), pa.array(own)], ["pair", "corpus", "target"])
+            keys, own = weigh(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, own)], ["key", "corpus", "target"])
 
-    pairs = pairs.where(F.col("n") >= LEAST_SEEN).select("pair", "n", "target")
-    top = pairs.orderBy(F.desc("n"), "pair").limit(listed).toArrow()
-    others = pairs
+    common = pairs.where("before >= 0 and word >= 0")
+    top = common.orderBy(F.desc("n"), "before", "word").limit(listed).toArrow()
+    others = common
     if top.num_rows:
-        last = {c: top[c][-1].as_py() for c in ("pair", "n")}
-        others = pairs.where((F.col("n") < last["n"]) | (F.col("n") == last["n"]) & (F.col("pair") > last["pair"]))
-    top = top.sort_by("pair")
-    return Models(vocabulary, np.log(smooth), top["pair"].to_numpy(), gains(*(c.to_numpy() for c in top.columns)),
-                  others.mapInArrow(weigh, "pair long, corpus double, target double"))
+        last = {c: top[c][-1].as_py() for c in ("before", "word", "n")}
+        others = common.where((F.col("n") < last["n"]) | (F.col("n") == last["n"]) & (
+            (F.col("before") > last["before"]) | (F.col("before") == last["before"]) & (F.col("word") > last["word"])))
+    keys, own = weigh(top)
+    order = np.argsort(keys)
+
+    # Listed words look up a key that no word has, each pair another one, so that no task gets all of them.
+    key = lambda c: F.when(F.col(c) < 0, F.col(c)).otherwise(F.shiftrightunsigned(F.xxhash64("before", "word"), 1))
+    counted = lambda table, k: table.select(F.col("code").alias(f"{k}_code"), F.col("n").alias(f"{k}_n"), F.col("target").alias(f"{k}_target"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    mixed = (pairs.where("before < 0 or word < 0").withColumn("a", key("before")).withColumn("b", key("word"))
+             .join(counted(rare_before, "a"), F.col("a") == F.col("a_code"), "left").join(counted(rare, "b"), F.col("b") == F.col("b_code"), "left")
+             .select("before", "word", "n", "target", *map(zero, ("a_n", "a_target", "b_n", "b_target"))))
+    over_unseen = lambda c: F.log(2 * F.col(c) + 1).alias("corpus" if c == "n" else c)
+    gained = "key long, corpus double, target double"
+    return Models(vocabulary, np.log(smooth), keys[order], own[:, order], others.mapInArrow(weigh_pairs, gained)
+                  .union(mixed.mapInArrow(weigh_pairs, gained)).union(rare.select("code", over_unseen("n"), over_unseen("target"))))
 
 
 def score_documents(docs: DataFrame, models: Models) -> DataFrame:
@@ -129,23 +169,26 @@ def score_documents(docs: DataFrame, models: Models) -> DataFrame:
         vocabulary, single, listed, gains = shared.value
         for batch in batches:
             for first, hashes, row, rows in _word_runs(batch.column(2)):
-                place, pair = _pairs(hashes, row, vocabulary)
+                before, code = _codes(hashes, row, vocabulary)
+                pair, rare = _pair_keys(before, code), code < 0
+                place = np.where(rare, len(vocabulary) + 1, code)
                 at = np.minimum(np.searchsorted(listed, pair), max(0, len(listed) - 1))
                 known = listed[at] == pair if len(listed) else np.zeros(len(pair), bool)
                 sums = [np.bincount(row, single[k][place], minlength=rows) + np.bincount(row[known], gains[k][at[known]], minlength=rows)
                         for k in (0, 1)]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=rows))])
+                owner, keys = np.concatenate([row[~known], row[rare]]), np.concatenate([pair[~known], code[rare]])
+                ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:first + rows], batch.column(1)[first:first + rows],
                      pa.array(np.bincount(row, minlength=rows), pa.int64()), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pair[~known], pa.int64()))],
-                    ["row", "doc_id", "n_words", "corpus", "target", "pairs"])
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(owner, kind="stable")], pa.int64()))],
+                    ["row", "doc_id", "n_words", "corpus", "target", "keys"])
 
     found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        run, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, corpus double, target double, pairs array<long>")
-    found = written(found, "listed-pairs")
-    more = (found.select("row", F.explode("pairs").alias("pair")).join(models.others, "pair").groupBy("row")
+        run, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, corpus double, target double, keys array<long>")
+    found = written(found, "listed-scores")
+    more = (found.select("row", F.explode("keys").alias("key")).join(models.others, "key").groupBy("row")
             .agg(F.sum("corpus").alias("more_corpus"), F.sum("target").alias("more_target")))
     loss = lambda k: F.when(F.col("n_words") > 0, -(F.col(k) + F.coalesce(f"more_{k}", F.lit(0.0))) / F.col("n_words")).alias(f"{k}_loss")
-    return found.drop("pairs").join(more, "row", "left").select("doc_id", "n_words", loss("target"), loss("corpus")).withColumn(
+    return found.drop("keys").join(more, "row", "left").select("doc_id", "n_words", loss("target"), loss("corpus")).withColumn(
         "score", F.col("target_loss") - F.col("corpus_loss"))

@@ -218,7 +218,7 @@ def losses(words, corpus, target):
         total = 0
         for a, b in zip([None, *words], words):
             alone = (single[b] + 0.5) / (sum(single.values()) + 0.5 * size)
-            total -= math.log(0.7 * both[a, b] / max(1, before[a]) + 0.3 * alone if seen[a, b] > 1 else alone)
+            total -= math.log(0.7 * both[a, b] / max(1, before[a]) + 0.3 * alone if seen[a, b] else alone)
         yield total / len(words)
 
 
@@ -239,6 +239,19 @@ def test_domain_scores(spark):
     assert domain_scores.score_documents(df, empty).count() == 203
 
 
+def test_rare_words_and_pairs_count_in_domain_scores(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"{'term' if i % 2 else 'word'}{int(rng.paretovariate(0.4)) % 3000}" for _ in range(20))) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    corpus, target = [t.split() for _, t in rows], [t.split() for i, t in rows if i % 2 and i < 30]
+    new = [(100, "term1 never seen term1"), (101, rows[7][1] + " " + rows[8][1])]
+    asked = df.union(spark.createDataFrame(new, df.schema))
+    for sizes in ({}, {"listed_words": 5, "listed": 3}, {"listed_words": 0, "listed": 0}):
+        models = domain_scores.learn_models(df, df.where("doc_id % 2 = 1 and doc_id < 30").select("doc_id"), **sizes)
+        for r in domain_scores.score_documents(asked, models).collect():
+            assert [r.corpus_loss, r.target_loss] == pytest.approx(list(losses(dict(rows + new)[r.doc_id].split(), corpus, target)))
+
+
 def test_packing(spark):
     lengths = [0, None, 1, 512, 513, 4096, 4097, 20_000, *[random.Random(6).randrange(1, 900) for _ in range(500)]]
     df = spark.createDataFrame([(i, n, 0) for i, n in enumerate(lengths)], "doc_id long, n int, piece int")
