@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ def _segments(fragments: int):
     of the documents, so a very common one costs each batch one entry.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(a, BATCH) for b in batches for a in range(0, b.num_rows, BATCH)):
+        task = TaskContext.get().partitionId()
+        for k, batch in enumerate(b.slice(a, BATCH) for b in batches for a in range(0, b.num_rows, BATCH)):
             n, digests, sets, seen = np.zeros(batch.num_rows, np.int64), [], [], set()
             for i, grams in shingle_sets(batch.column(1)):
                 n[i] = len(grams)
@@ -72,7 +74,8 @@ def _segments(fragments: int):
             ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
             head = np.concatenate([ids, n, np.array(digests), repeated,
                                    batch.column(0).is_null().to_numpy(zero_copy_only=False)]).astype(np.int64)
-            key = hashlib.blake2b(head.tobytes(), digest_size=16).digest()
+            # By its place too: batches with the same rows stay apart.
+            key = hashlib.blake2b(head.tobytes() + np.array([task, k]).tobytes(), digest_size=16).digest()
             yield pa.RecordBatch.from_pydict({
                 "batch": [key] * fragments, "fragment": list(range(fragments)),
                 "head": [head.tobytes(), *[None] * (fragments - 1)],

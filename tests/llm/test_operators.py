@@ -72,6 +72,13 @@ def test_near_duplicate_groups_equal_comparing_all_pairs(docs, texts):
     assert shingle_join.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_equal_batches_keep_all_their_rows(spark):
+    some = spark.createDataFrame([(1, "a b c d e f"), (2, "g h")], "doc_id long, text string").coalesce(1)
+    blank = spark.range(3500).select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text")).coalesce(1)
+    found = Counter(tuple(r) for r in shingle_join.near_duplicate_groups(some.union(some).union(blank)).collect())
+    assert found == {(1, 2, 1): 2, (2, 1, 2): 2, (None, 0, None): 3500}
+
+
 def test_repeated_passages_go_and_the_rest_stays(docs, texts):
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
     assert list(found[0].asDict())[:-1] == docs.columns and found[None].text == "a text without id"
