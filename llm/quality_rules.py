@@ -31,10 +31,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Null and blank texts have zero counts and features of 0. Repeated rows stay.
     """
     blank = F.lit(" \t\n\x0b\x0c\r")
-    text = F.btrim(F.coalesce("text", F.lit("")), blank)
-    df = docs.select("doc_id", text.alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    df = docs.select("doc_id", F.btrim(text, blank).alias("text"), text.alias("whole"))  # lines are compared with their blanks
     df = df.select("doc_id", "text", F.when(F.col("text") == "", F.array().cast("array<string>"))
-                   .otherwise(F.split("text", SPACE)).alias("words"), F.filter(F.split("text", "\n"), lambda x: F.btrim(x, blank) != "").alias("lines"))
+                   .otherwise(F.split("text", SPACE)).alias("words"), F.filter(F.split("whole", "\n"), lambda x: F.btrim(x, blank) != "").alias("lines"))
     share = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
     count = lambda pattern: (F.size(F.split("text", pattern, -1)) - 1).cast("long")
     windows = F.when(F.size("words") > WINDOW, F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW), lambda i: F.xxhash64(

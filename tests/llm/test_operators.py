@@ -136,7 +136,8 @@ def test_text_statistics_and_rules(spark, texts):
         return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
                 len({i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(5)}))
 
-    some = [*texts, "a b c d e f a b c d e\na b\na b\n \n ", "# * $"]
+    some = [*texts, "a b c d e f a b c d e\na b\na b\n \n ", "# * $",
+            "one\r\ntwo\r\none\r\n", "  in\nout\n  in", "end\nother\nend  "]
     df = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")
     for r in quality_rules.text_statistics(df).collect():
         assert tuple(r)[1:6] == counts(some[r.doc_id])
