@@ -21,7 +21,7 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 20, 0),
     "hex": (r"[0-9a-f]{24,}", 24, 0),
     "identifier": (r"""(?i:\b(user_?name|user|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+))""", 3, 2),
-    "random": (r"(?<![A-Za-z0-9+/=])(?=[a-z+/]*[A-Z0-9])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,64}={0,2}(?![A-Za-z0-9+/=])", 32, 0),
+    "random": (r"(?<![A-Za-z0-9+/=])(?=[a-z+/]*[A-Z0-9])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=])", 32, 0),
     "endpoint": (r"""(?i:\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+)""", 8, 0),
 }
 STRONG = ("assign", "access", "hex")

@@ -115,6 +115,7 @@ def test_secret_spans(spark):
         f"https://a.example/x user=bob {random_part}": ["endpoint:0:19", "identifier:20:28", "random:29:65"],
         f"user: bob {'.' * 300} {random_part}": [], "": [], None: [],
         "token=a token='bcdefgh'": ["assign:8:22"], "😀 api_key = secret=abc123": ["assign:2:25"],
+        f"user: bob {'aB3+' * 21}aB==": ["identifier:0:9", "random:10:98"],  # as long as 64 bytes in base64
     }
     df = spark.createDataFrame([(i, t, "s") for i, t in enumerate(cases)] * 2, "doc_id long, text string, spans string")
     found = secrets.find_secrets(df).collect()
