@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from llm import language_mixture, packing, queries, repeated_passages, secrets, shingle_join
 from llm.storage import written
 
-LEAST_SHARE = 0.5  # of a document in its main language
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mainly in one of the learned languages; texts without letters go."""
+    """Documents in learned languages, however many they mix; texts without letters go."""
     model = language_mixture.learn_languages(docs.where(~queries.held_out()))
     told = language_mixture.identify_languages(docs, model)
-    return told.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)).select(docs.columns)
+    return told.where("lang_pred <> 'und'").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
