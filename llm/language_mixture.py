@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -39,6 +39,11 @@ def gram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, np.bincount(grams[a:max(a, z - 2)], minlength=1 << GRAM_BITS)
 
 
+def _folded() -> Column:
+    """The lower-cased text between blanks, so that a single letter has a trigram too."""
+    return F.concat(F.lit(" "), F.lower("text"), F.lit(" "))
+
+
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each trigram (row) in each (column).
 
@@ -60,7 +65,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str
             gram = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(gram), "gram": gram, "n": counts[gram]})
 
-    texts = labelled.join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", F.lower("text").alias("text"))
+    texts = labelled.join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", _folded().alias("text"))
     rows = texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(rows["lang"].unique())
     counts = np.full((1 << GRAM_BITS, len(langs)), 0.1)
@@ -120,5 +125,5 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     docs = docs.drop("lang_pred", "score", "languages")
     if not langs:
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "languages": F.create_map().cast("map<string,double>")})
-    told = docs.withColumn("_told", predict(F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))))
+    told = docs.withColumn("_told", predict(F.when(F.col("text").rlike(r"\p{L}"), _folded())))
     return told.select(*[F.col(f"`{c}`") for c in docs.columns], "_told.*")

@@ -284,11 +284,13 @@ def test_languages(spark):
     word = lambda lang: "".join(rng.choice(parts[lang]) for _ in range(2))
     rows = [(i, " ".join(word(lang) for _ in range(40)), lang) for i, lang in enumerate(rng.choices(list(parts), k=200))]
     mixed = " ".join(word("aa") for _ in range(60)) + " " + " ".join(word("cc") for _ in range(40))
-    df = spark.createDataFrame([*rows, (300, mixed, None), (301, None, "aa"), (302, "12 !", "aa")], "doc_id long, text string, lang string")
+    df = spark.createDataFrame([*rows, (300, mixed, None), (301, None, "aa"), (302, "12 !", "aa"), (303, "OK", None), (304, "t", None)],
+                               "doc_id long, text string, lang string")
     model = language_mixture.learn_languages(df.where("doc_id < 100"))
     found = {r.doc_id: r for r in language_mixture.identify_languages(df, model).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows[100:])
     assert set(found[300].languages) == {"aa", "cc"} and 0.5 < found[300].score < 0.7
     assert found[301].lang_pred == found[302].lang_pred == "und"
+    assert "und" not in (found[303].lang_pred, found[304].lang_pred)
     none = language_mixture.learn_languages(df.limit(0))
     assert {r.lang_pred for r in language_mixture.identify_languages(df, none).collect()} == {"und"}
