@@ -6,14 +6,16 @@ Each takes the session and the folder that holds the tables as `<name>.parquet`.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm import (
-    byte_pairs, domain_scores, language_mixture, nearest_vectors, packing, page_text, quality_rules, repeated_passages,
-    secrets, shingle_join,
+    byte_pairs, domain_scores, infilling, language_mixture, nearest_vectors, packing, page_text, quality_rules,
+    repeated_passages, secrets, shingle_join, token_files,
 )
+from llm.storage import shared_folder
 
 
 def held_out() -> Column:
@@ -92,3 +94,22 @@ def domain_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     models = domain_scores.learn_models(docs, table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id"))
     return domain_scores.score_documents(docs, models)
+
+
+def token_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place among all token ids and a checksum of its own, as read back from the files written for them.
+
+    The vocabulary is byte_bpe_50k.json in TOKENIZER_DIR; id 2 ends each document.
+    """
+    folder = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(table(spark, tables_dir, "documents"), vocabulary, folder, end_id=2)
+    read = token_files.read_token_files(spark, folder)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    arranged = infilling.rearrange_documents(table(spark, tables_dir, "documents"))
+    return infilling.restore_documents(arranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.col("text_sha256").alias("restored_sha256"))
