@@ -22,8 +22,10 @@ files in it count: what a lost or repeated task left behind is never read.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,9 @@ FILE_IDS = 1 << 22  # a file is closed once it has so many ids
 RUN_IDS = 1 << 20  # ids decoded at once
 RUN_CHARS = 1_000_000  # characters encoded at once
 KNOWN_WORDS = 1 << 19  # words whose ids a task remembers
+_SPACE, _LETTER, _NUMBER = r"\t-\r \x85\xA0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
+#: Splits a text of characters up to U+00FF as `byte_pairs.SPLIT` does, in half the time.
+LATIN = re.compile(rf" ?[{_LETTER}]+| ?[{_NUMBER}]+|'(?:[stmd]|re|ve|ll)| ?[^{_SPACE}{_LETTER}{_NUMBER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 def chunk_widths(ids: np.ndarray) -> list[int]:
@@ -156,6 +161,14 @@ class TokenFile:
         return self.ids(int(self.bounds[k]), int(self.bounds[k + 1]))
 
 
+def _words(text: str, special: dict[str, int]) -> list[str]:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return next(split([text], special))
+    return next(split([text], special)) if any(mark in text for mark in special) else LATIN.findall(text)
+
+
 class WordIds(dict):
     """Word to its number in `table`; a word met for the first time gets the next number."""
 
@@ -170,7 +183,7 @@ class WordIds(dict):
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as words, in one row, and how many each text has."""
-        numbers = np.array([self[w] for words in texts for w in words], np.int64)
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64)
         if self.new:
             found = self.tokenizer.encode(self.new, is_pretokenized=True, add_special_tokens=False)
             sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(self.new))
@@ -220,7 +233,7 @@ def _writer(tokenizer_json: str, end_id: int, folder: str):
         for doc_ids, texts in _runs(batches):
             if len(words) > KNOWN_WORDS:
                 words = WordIds(tokenizer)
-            found, n = words.encode(list(split(texts, special)))
+            found, n = words.encode([_words(text, special) for text in texts])
             ids.append(np.insert(found, np.cumsum(n), end_id))
             sizes.append(n + 1)
             docs += doc_ids
