@@ -9,6 +9,7 @@ from userpulse.operators import responses
 from userpulse.plans import ingest, summaries
 from userpulse.plans.common import totals
 from userpulse.plans.state import CurrentStateStore
+from userpulse.sources.tables import current_table
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -65,7 +66,7 @@ def test_exact_dedup_copy_is_compact_and_complete(spark, tmp_path):
               for r in summaries.raw_exact_dedup(spark, folder, out).collect()}
     for name, (before, after) in report.items():
         source = spark.read.parquet(f"{folder}/{name}.parquet")
-        copy = spark.read.parquet(f"{out}/{name}_dedup")
+        copy = current_table(spark, f"{out}/{name}_dedup")
         assert before == source.count() and after == copy.count()
         assert quality.exact_dedup(copy).count() == after
         assert copy.exceptAll(source.distinct()).isEmpty()

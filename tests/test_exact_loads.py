@@ -1,4 +1,4 @@
-"""Loads store records unchanged or keep them beside the load, and say what they appended."""
+"""Loads append every record, keep the originals of those that a column changed, and say what they appended."""
 
 import json
 from datetime import date, datetime
@@ -30,7 +30,7 @@ def test_only_unchanged_values_are_kept(spark):
     assert [r[0] for r in df.collect()] == [True, False, False, False, True, True, True]
 
 
-def test_load_keeps_odd_records_whole(spark, scratch):
+def test_load_appends_every_record_and_keeps_odd_originals(spark, scratch):
     sources = spark.createDataFrame([("carts", "raw_carts", True, DDL)], "entity string, raw_table string, enabled boolean, record_ddl string")
     wh = Warehouse(spark, scratch)
     for table in ("users", "posts", "todos"):
@@ -39,12 +39,27 @@ def test_load_keeps_odd_records_whole(spark, scratch):
     wh.create("raw_carts", "carts", spark.createDataFrame(
         [], DDL + ", userId bigint, totalProducts bigint, totalQuantity bigint").schema)
     log = spark.createDataFrame([page(1, CARTS[:4]), page(2, CARTS[4:], day=2)], ATTEMPTS)
-    assert [r.records_appended for r in elt.run_elt(spark, wh, log, sources).collect()] == [4]
-    assert {r.id: r.total and str(r.total) for r in wh.read("raw_carts").collect()} == {1: "1.20", 5: None, 6: None, 7: "1.50"}
-    held = {(r.source, r.pos): json.loads(r.record) for r in wh.beside("held_back").collect()}
+    assert [r.records_appended for r in elt.run_elt(spark, wh, log, sources).collect()] == [7]
+    assert {r.id: r.total and str(r.total) for r in wh.read("raw_carts").collect()} == {
+        1: "1.20", 2: "1.24", 3: None, 4: "1.00", 5: None, 6: None, 7: "1.50"}
+    held = {(r.source, r.pos): json.loads(r.record) for r in wh.beside("originals").collect()}
     assert held == {("1", i): json.loads(CARTS[i]) for i in (1, 2, 3)}
     history = landed_load.entity_load_history(wh).collect()
-    assert sorted(map(tuple, history)) == [("carts", date(2024, 1, 1), 1, 1, 0), ("carts", date(2024, 1, 2), 3, 1, 0)]
+    assert sorted(map(tuple, history)) == [("carts", date(2024, 1, 1), 4, 1, 0), ("carts", date(2024, 1, 2), 3, 1, 0)]
+
+
+def test_the_newest_version_is_appended_even_if_rounded(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    columns = DDL + ", userId bigint, totalProducts bigint, totalQuantity bigint"
+    for table in ("users", "posts", "todos"):
+        wh.create(f"raw_{table}", table, spark.createDataFrame(
+            [], "id bigint, userId bigint, firstName string, lastName string, reactions bigint, completed boolean").schema)
+    wh.create("raw_carts", "carts", spark.createDataFrame([], columns).schema)
+    sources = spark.createDataFrame([("carts", "raw_carts", True, DDL)], "entity string, raw_table string, enabled boolean, record_ddl string")
+    log = spark.createDataFrame([page(1, ['{"id":1,"total":5.00}']), page(2, ['{"id":1,"total":7.239}'], day=2)], ATTEMPTS)
+    elt.run_elt(spark, wh, log, sources, incremental=True)
+    assert [(r.id, str(r.total)) for r in wh.read("raw_carts").collect()] == [(1, "7.24")]
+    assert [json.loads(r.record)["total"] for r in wh.beside("originals").collect()] == [7.239]
 
 
 def test_stopped_merge_is_repeated_whole(spark, scratch):

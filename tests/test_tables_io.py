@@ -1,5 +1,7 @@
 """NDJSON round trips, strict reads, raw-table conformance and cursor merging."""
 
+from datetime import date, datetime
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,8 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
-from userpulse.operators.cursors import merge_cursors
+from userpulse.operators.cursors import saved_cursors
 from userpulse.sources.ndjson import read_ndjson, write_ndjson
+from userpulse.sources.tables import current_table, name_table, replace_table
 from userpulse.sources.warehouse import Warehouse
 
 SCHEMA = "id bigint, name string, total decimal(18,2), done boolean, tags array<string>"
@@ -62,10 +65,27 @@ def test_conform_by_name_missing_extra_and_lossy(spark, tmp_path):
             [(1, Row(a=1))], "id bigint, total struct<a:int>"))
 
 
-def test_merge_cursors(spark):
-    prev = spark.createDataFrame([("users", 10, 50), ("posts", 7, 7)],
-                                 "entity string, last_id bigint, max_id bigint")
-    cur = spark.createDataFrame([("users", 3, 40), ("todos", 9, 12)],
-                                "entity string, last_id bigint, max_id bigint")
-    got = {r.entity: (r.last_id, r.max_id) for r in merge_cursors(prev, cur).collect()}
-    assert got == {"users": (3, 50), "posts": (7, 7), "todos": (9, 12)}
+def test_cursors_of_all_runs(spark):
+    day, at = [date(2024, 1, d) for d in range(4)[1:]], [datetime(2024, 2, d) for d in range(5)[1:]]
+    columns = "saved_at timestamp, entity string, run_date date, requested_at timestamp, batch_id bigint, last_id bigint, max_id bigint"
+    runs = [(at[0], "users", day[0], at[0], 1, 10, 50), (at[0], "posts", day[0], at[0], 1, 7, 7),
+            (at[1], "users", day[1], at[0], 2, 4, 60), (at[1], "users", day[0], at[0], 1, 3, 40), (at[1], "todos", day[1], at[0], 1, 9, 12)]
+    got = lambda rows: {r.entity: (r.last_id, r.max_id) for r in saved_cursors(spark.createDataFrame(rows, columns)).collect()}
+    assert got(runs) == got(runs * 2) == {"users": (4, 60), "posts": (7, 7), "todos": (9, 12)}
+    back = [*runs, (at[2], None, day[1], None, None, None, None)]
+    assert got(back) == {"users": (3, 50), "posts": (7, 7)}
+    assert got([*back, (at[3], "users", day[1], at[0], 2, 5, 5)]) == {"users": (5, 50), "posts": (7, 7)}
+
+
+def test_a_stopped_replacement_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert current_table(spark, path) is None
+    one, two = (spark.createDataFrame([(n,)], "n int") for n in (1, 2))
+    name_table(spark, replace_table(one, path), "made_up_reports", "numbers")
+    (tmp_path / "table" / "v=2").mkdir()  # begun, never finished
+    assert current_table(spark, path).collect() == spark.table("made_up_reports.numbers").collect() == [Row(n=1)]
+    reading = current_table(spark, path)
+    name_table(spark, replace_table(two, path), "made_up_reports", "numbers")
+    assert current_table(spark, path).collect() == spark.sql("select * from made_up_reports.numbers").collect() == [Row(n=2)]
+    assert reading.collect() == [Row(n=1)]  # who began to read the old one can read on
+    spark.sql("drop view made_up_reports.numbers")

@@ -8,9 +8,9 @@ Two modes:
   * incremental: only ids absent from the raw table before the run are appended,
     each in its latest version, so a rerun appends nothing.
 
-A record holding a value that its raw table would have to round or drop (1.239 for a
-column with two decimals) is not appended. It is kept whole beside the load, as JSON text
-(`Warehouse.beside("held_back")`).
+Of a record holding a value that its raw table has to round or drop (1.239 for a column with
+two decimals), the original is kept beside the load too, whole, as JSON text
+(`Warehouse.beside("originals")`).
 
 Appends go through `sources.warehouse.Warehouse`, one load per entity and run. A
 run has a `run_id`; starting it again with the same id skips the entities whose
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from userpulse.operators import config, cursors, insights, records, responses, s
 from userpulse.plans.common import warehouse_dir
 from userpulse.session import ensure_checkpoint_dir, fresh_dir
 from userpulse.sources import staging
-from userpulse.sources.tables import read_table, replace_table, stored, table_path
+from userpulse.sources.tables import current_table, name_table, read_table, replace_table, stored, table_path
 from userpulse.sources.warehouse import Warehouse
 
 
@@ -63,15 +64,16 @@ def _enabled(sources: DataFrame) -> list[tuple[str, str]]:
 
 def run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sources: DataFrame,
             incremental: bool = False, run_id: str | None = None,
-            on_step: Callable[[str], None] | None = None) -> DataFrame:
-    """Run the ELT once over `api_responses`; returns one row per enabled entity."""
+            on_step: Callable[[str], None] | None = None, dataset: str | None = None) -> DataFrame:
+    """Run the ELT once over `api_responses`; returns one row per enabled entity. With `dataset`,
+    both summaries can be queried there by name afterwards."""
     with wh.pinned():
-        return _run_elt(spark, wh, api_responses, sources, incremental, run_id, on_step)
+        return _run_elt(spark, wh, api_responses, sources, incremental, run_id, on_step, dataset)
 
 
 def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sources: DataFrame,
              incremental: bool, run_id: str | None,
-             on_step: Callable[[str], None] | None) -> DataFrame:
+             on_step: Callable[[str], None] | None, dataset: str | None) -> DataFrame:
     step = on_step or (lambda name: None)
     run_id = run_id or uuid.uuid4().hex
     ensure_checkpoint_dir(spark)
@@ -88,39 +90,33 @@ def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sourc
     step("quarantined")
     schemas = {e: wh.read(t).schema for e, t in enabled}
     good = responses.ok_records(judged).where(F.col("entity").isin(list(schemas)))
-    good = stored(good.withColumn("kept", records.kept_by_table(schemas)), f"{scratch}/records", "entity")
+    good = stored(good.withColumn("whole", records.kept_by_table(schemas)), f"{scratch}/records", "entity")
     staging.stage_records(good, wh.path("staging"), materialize=False)
     step("staged")
     finished = {r.entity for r in wh.committed_runs(run_id).select("entity").distinct().collect()}
     # One row per entity: which entities have an 'ok' page to load.
     loadable = {r.entity: r.odd for r in good.groupBy("entity")
-                .agg(F.count_if(~F.col("kept")).alias("odd")).collect()}
+                .agg(F.count_if(~F.col("whole")).alias("odd")).collect()}
     for entity, raw_table in enabled:
         if entity in finished or entity not in loadable:
             continue
         recs = good.where(F.col("entity") == entity)
         beside = {}
-        if loadable[entity]:
-            beside["held_back"] = recs.where(~F.col("kept")).select(
-                "entity", F.col("batch_id").cast("string").alias("source"),
-                F.col("pos").cast("int").alias("pos"), F.to_json("value").alias("record"))
-        recs = recs.where("kept")
         if incremental:
             fresh = records.without_present(recs, {entity: wh.read(raw_table)})
-            recs = stored(records.latest_versions(fresh).select(
-                "entity", F.col("latest.run_date").alias("run_date"), "latest.batch_id", "latest.value"),
-                f"{scratch}/new-{entity}")
+            recs = stored(records.latest_versions(fresh, carried=("whole",)).select("entity", "latest.*"), f"{scratch}/new-{entity}")
+        if loadable[entity]:
+            beside["originals"] = recs.where(~F.col("whole")).select(
+                "entity", "run_date", F.col("batch_id").cast("string").alias("source"),
+                F.col("pos").cast("int").alias("pos"), F.to_json("value").alias("record"))
         beside["pages"] = recs.groupBy("entity", "run_date", "batch_id").agg(F.count(F.lit(1)).alias("records"))
         wh.append(raw_table, entity, records.as_table_rows(recs, schemas[entity]), run_id, beside=beside,
                   before_commit=lambda e=entity: step(f"written:{e}"))
         step(f"appended:{entity}")
     cur = cursors.entity_cursors(judged).checkpoint()
-    saved = wh.path("entity_cursors")
-    previous = spark.read.parquet(saved) if wh._fs_exists(f"{saved}/_SUCCESS") else None
-    # Materialise the merge before replacing the table it reads from.
-    replace_table(cursors.merge_cursors(previous, cur).checkpoint(), saved)
+    save_cursors(wh, cursors.run_cursors(judged), run_id)
     step("cursors")
-    rebuild_summaries(spark, wh)
+    rebuild_summaries(spark, wh, dataset)
     step("summaries")
     return run_report(spark, wh, judged, run_id, enabled, cur).checkpoint()
 
@@ -129,7 +125,15 @@ def raw_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {e: wh.read(RAW_TABLES[e]) for e in ENTITIES}
 
 
-def rebuild_summaries(spark: SparkSession, wh: Warehouse) -> None:
+def save_cursors(wh: Warehouse, found: DataFrame, run_id: str) -> None:
+    """Add a run's cursors to the history of all runs, and rebuild the table of current ones."""
+    history = wh.path("cursor_history")
+    found.select(F.lit(run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).alias("saved_at"), "entity", "run_date",
+                 "requested_at", "batch_id", "last_id", "max_id").write.mode("append").parquet(history)
+    replace_table(cursors.saved_cursors(wh.spark.read.parquet(history)), wh.path("entity_cursors"))
+
+
+def rebuild_summaries(spark: SparkSession, wh: Warehouse, dataset: str | None = None) -> None:
     """Replace both summary tables from the current raw tables.
 
     Both summaries derive from the same per-user rollups, so those are computed once
@@ -137,10 +141,11 @@ def rebuild_summaries(spark: SparkSession, wh: Warehouse) -> None:
     """
     rollups = summary.joined_rollups(**raw_tables(wh)).checkpoint()
     key = ["user_id", "firstName", "lastName"]
-    replace_table(rollups.select(*key, *summary.summary_measures()),
-                  wh.path("user_activity_summary"))
-    replace_table(rollups.select(*key, *summary.totals_measures()),
-                  wh.path("user_activity_totals"))
+    for name, measures in (("user_activity_summary", summary.summary_measures()),
+                           ("user_activity_totals", summary.totals_measures())):
+        version = replace_table(rollups.select(*key, *measures), wh.path(name))
+        if dataset:
+            name_table(spark, version, dataset, name)
 
 
 def run_report(spark: SparkSession, wh: Warehouse, judged: DataFrame, run_id: str,
@@ -227,5 +232,47 @@ def totals_change_report(spark: SparkSession, tables_dir: str,
     before = summary.user_activity_totals(**raw_tables(wh)).checkpoint()
     run_elt(spark, wh, read_table(spark, tables_dir, "api_responses"),
             read_table(spark, tables_dir, "entity_sources"), incremental=True)
-    after = spark.read.parquet(wh.path("user_activity_totals"))
+    after = current_table(spark, wh.path("user_activity_totals"))
     return insights.totals_changes(before, after)
+
+
+def take_back(spark: SparkSession, wh: Warehouse, sources: DataFrame, run_date: date | None = None,
+              run_id: str | None = None) -> DataFrame:
+    """Remove what the loads appended for `run_date` (by default the last one that appended
+    anything) from all raw tables, and restore cursors and summaries as if it had never run.
+
+    Returns per enabled entity: run_date, rows_before, removed and rows_after. Rows leave all
+    tables at once. A call that stopped part way is finished by another one with its `run_id`,
+    which reports what both removed.
+    """
+    ensure_checkpoint_dir(spark)
+    run_id = run_id or uuid.uuid4().hex
+    mine = lambda: wh.loads().where((F.col("run_id") == run_id) & (F.col("kind") == "withdraw"))
+    begun = mine().agg(F.max("run_date")).first()[0]
+    loaded = wh.beside("pages").where("records > 0").select("run_date").union(
+        wh.beside("sources").where("records > 0").select("run_date"))
+    run_date = begun or run_date or loaded.agg(F.max("run_date")).first()[0]
+    if run_date and not begun:
+        wh.withdraw(run_date, run_id)
+    history = wh.path("cursor_history")
+    if run_date and wh._fs_exists(history) and spark.read.parquet(history).where(F.col("run_id") == run_id).isEmpty():
+        save_cursors(wh, spark.createDataFrame([(None, run_date, None, None, None, None)],
+                                               "entity string, run_date date, requested_at timestamp, batch_id bigint, "
+                                               "last_id bigint, max_id bigint"), run_id)
+    elif run_date and wh._fs_exists(history):
+        replace_table(cursors.saved_cursors(spark.read.parquet(history)), wh.path("entity_cursors"))
+    rebuild_summaries(spark, wh)
+    removed = {r.entity: -r.n for r in mine().groupBy("entity").agg(F.sum("records").alias("n")).collect()}
+    rows = []
+    for entity, raw_table in _enabled(sources):
+        after, gone = wh.read(raw_table).count(), removed.get(entity, 0)
+        rows.append((entity, run_date, after + gone, gone, after))
+    return spark.createDataFrame(rows, "entity string, run_date date, rows_before bigint, removed bigint, rows_after bigint")
+
+
+def run_rollback(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The daily run over the attempt log in `tables_dir`, and then its last run date taken back."""
+    wh = _prepared(spark, tables_dir, warehouse)
+    sources = read_table(spark, tables_dir, "entity_sources")
+    run_elt(spark, wh, read_table(spark, tables_dir, "api_responses"), sources)
+    return take_back(spark, wh, sources)

@@ -2,8 +2,8 @@
 batch backfill of the whole landing folder.
 
 A file loads whole or not at all: every non-blank line must be 'ok' (see
-`operators.landing`), otherwise nothing of it is appended. Of a file that loads, records
-that a raw table would have to change are kept beside the load instead. Loads are committed in
+`operators.landing`), otherwise nothing of it is appended. Of records with a value that a raw
+table has to round or drop, the originals are kept beside the load too. Loads are committed in
 the warehouse together with the paths they came from. Stream and backfill both leave
 out what either has taken before, so no file is appended twice, in whatever order they run.
 """
@@ -50,7 +50,8 @@ def load_accepted(spark: SparkSession, wh: Warehouse, accepted: DataFrame, run_i
     # which the appends below change.
     ensure_checkpoint_dir(spark)
     schemas = {e: wh.read(t).schema for e, t in RAW_TABLES.items()}
-    accepted = accepted.withColumn("kept", records.kept_by_table(schemas)).checkpoint()
+    accepted = accepted.withColumns({"whole": records.kept_by_table(schemas),
+                                     "run_date": landing.path_run_date(F.col("path"))}).checkpoint()
     done = {r.entity for r in wh.committed_runs(run_id).select("entity").distinct().collect()}
     for entity, table in sorted(RAW_TABLES.items()):
         if entity in done:
@@ -58,13 +59,12 @@ def load_accepted(spark: SparkSession, wh: Warehouse, accepted: DataFrame, run_i
         rows = accepted.where(F.col("entity") == entity)
         if rows.isEmpty():
             continue
-        files = rows.groupBy("entity", landing.path_run_date(F.col("path")).alias("run_date"), "path").agg(
-            F.count_if("kept").alias("records"))
-        held_back = rows.where(~F.col("kept")).select(
-            "entity", F.col("path").alias("source"), F.col("line_no").alias("pos"), F.to_json("value").alias("record"))
-        wh.append(table, entity, records.as_table_rows(rows.where("kept"), schemas[entity]), run_id,
-                  beside={"sources": files, "held_back": held_back})
-    report = accepted.where("kept").select("entity", "path", "line_no",
+        files = rows.groupBy("entity", "run_date", "path").agg(F.count(F.lit(1)).alias("records"))
+        originals = rows.where(~F.col("whole")).select(
+            "entity", "run_date", F.col("path").alias("source"), F.col("line_no").alias("pos"), F.to_json("value").alias("record"))
+        wh.append(table, entity, records.as_table_rows(rows, schemas[entity]), run_id,
+                  beside={"sources": files, "originals": originals})
+    report = accepted.select("entity", "path", "line_no",
                              *landing.landed_record_columns(F.col("record")))
     report.write.mode("overwrite").parquet(f"{report_dir}/{run_id}")
 
