@@ -1,10 +1,11 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    python -m userpulse <job> <tables_dir> [--warehouse DIR] [--out DIR] [--master URL]
+    python -m userpulse <job> <tables_dir> [--warehouse DIR] [--out DIR] [--master URL] [--set NAME=VALUE ...]
 
 <job> is a function of `userpulse.plans` or `userpulse.streaming.jobs` taking
 (spark, tables_dir); `--out` writes the returned rows as Parquet, otherwise the
-first rows are printed. `python -m userpulse --list` lists the jobs.
+first rows are printed. `--set` gives the job's other parameters, such as base_url, run_date and
+run_id of fetch_to_summary_run. `python -m userpulse --list` lists the jobs.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--warehouse")
     parser.add_argument("--out")
     parser.add_argument("--master")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     jobs = job_table()
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     fn = jobs[args.job]
     spark = build_session(args.master)
-    kwargs = {}
+    kwargs = dict(pair.split("=", 1) for pair in args.set)
     if args.warehouse and "warehouse" in inspect.signature(fn).parameters:
         kwargs["warehouse"] = args.warehouse
     if args.warehouse and "out_dir" in inspect.signature(fn).parameters:

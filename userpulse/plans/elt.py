@@ -32,7 +32,7 @@ from userpulse.model import ENTITIES, RAW_TABLES
 from userpulse.operators import config, cursors, insights, records, responses, summary
 from userpulse.plans.common import warehouse_dir
 from userpulse.session import ensure_checkpoint_dir, fresh_dir
-from userpulse.sources import staging
+from userpulse.sources import rest, staging
 from userpulse.sources.tables import current_table, name_table, read_table, replace_table, stored, table_path
 from userpulse.sources.warehouse import Warehouse
 
@@ -276,3 +276,29 @@ def run_rollback(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     sources = read_table(spark, tables_dir, "entity_sources")
     run_elt(spark, wh, read_table(spark, tables_dir, "api_responses"), sources)
     return take_back(spark, wh, sources)
+
+
+def fetch_to_summary(spark: SparkSession, wh: Warehouse, sources: DataFrame, base_url: str, run_date: str,
+                     run_id: str | None = None, dataset: str | None = None, incremental: bool = False,
+                     fetch: rest.Fetch | None = None, **fetch_options) -> DataFrame:
+    """The whole daily job: fetch every page of every enabled entity from the API at `base_url`,
+    judge and load them, and return the new user activity summary in dashboard order.
+
+    An entity whose pages fail doesn't keep the others from loading. Pages never obtained are
+    written to the table `missing_pages`. A run that stopped at any point goes on under its
+    `run_id`: it asks only for pages that it still lacks, and appends nothing twice.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    ensure_checkpoint_dir(spark)
+    log = rest.extract(spark, sources, base_url, run_date, wh.path(f"attempts/{run_id}"), fetch, **fetch_options)
+    replace_table(rest.missing_pages(sources, rest.page_log(log).checkpoint()).select(
+        F.lit(run_id).alias("run_id"), F.to_date(F.lit(run_date)).alias("run_date"), "*"), wh.path("missing_pages"))
+    run_elt(spark, wh, log, sources, incremental, run_id, dataset=dataset)
+    return current_table(spark, wh.path("user_activity_summary")).orderBy(*summary.summary_order())
+
+
+def fetch_to_summary_run(spark: SparkSession, tables_dir: str, base_url: str, run_date: str,
+                         warehouse: str | None = None, run_id: str | None = None, dataset: str = "userpulse") -> DataFrame:
+    """`fetch_to_summary` for the entities configured in `tables_dir`; both summaries can be queried in `dataset`."""
+    wh = Warehouse(spark, warehouse_dir(spark, warehouse))
+    return fetch_to_summary(spark, wh, read_table(spark, tables_dir, "entity_sources"), base_url, run_date, run_id, dataset)
