@@ -6,8 +6,9 @@ slice of every document and counts on its own; the counts are summed afterwards:
 1. Which n-grams occur in two documents or more is found per fragment. Only documents with
    enough shared n-grams can have a partner; the rest leave here.
 2. Candidate pairs share one of each document's first n-grams, frequent ones ordered last.
-   Every candidate is compared with the hub of its n-gram, groups merge, and what is still
-   in different groups is then compared in full. A group of n copies so takes about n
+   Every candidate is compared with the hub of its n-gram, and groups merge. Then one set of each
+   group is compared with several hubs of every n-gram that it shares with other groups. What
+   is still apart is compared in full at last. A group of n copies so takes about n
    comparisons, and no link between groups is missed. A parity sketch rules out most pairs
    before: the bits in which two sketches differ can't be more than the n-grams in which
    the sets do.
@@ -30,7 +31,7 @@ from llm.text_arrays import shingle_sets
 
 BATCH = 1500  # documents whose n-grams a task holds at once
 SEGMENTS = 8  # fragments of a pair's overlap count
-HUB_ROUNDS = 2
+HUBS = 1, 4, 4  # hubs of an n-gram in each round
 SKETCH = 16  # 64-bit words of a set's parity sketch
 FREQUENT, MOST_FREQUENT = 32, 1 << 18  # n-grams ordered last: seen so often; at most so many are listed
 FILTER_BITS = 1 << 23  # of the candidate filter sent to tasks, 1 MB
@@ -229,15 +230,21 @@ def _group_sets(grams: DataFrame, percent: int, folder: str) -> DataFrame:
         .select("set_id", "n", "s.*").where("size(grams) > 0"), "segments", folder)
 
     labels = None  # of the sets that have a link so far
-    for turn in range(HUB_ROUNDS + 1):
+    for turn in range(len(HUBS) + 1):
         now = found.withColumn("label", F.col("set_id")) if labels is None else found.join(
             labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
         now = written(now, "labelled", folder)
+        # At first, an n-gram's hub is that of its whole group of copies; later, the n-grams have one of four choices.
+        chance = lambda x, k: F.xxhash64(x, F.lit(turn), F.lit(k), *([F.pmod("gram", F.lit(4))] if turn else []))
         open_grams = now.groupBy("gram").agg(
             F.min("label").alias("lo"), F.max("label").alias("hi"),
-            F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", F.lit(turn))).alias("hub")).where("lo < hi")
-        if turn < HUB_ROUNDS:
-            pairs = now.join(open_grams.select("gram", "hub"), "gram").where("label <> hub.label").select(
+            F.array_distinct(F.array(*[F.min_by(F.struct("set_id", "label"), chance("set_id", k)) for k in range((*HUBS, 1)[turn])])).alias("hubs")
+        ).where("lo < hi")
+        if turn < len(HUBS):
+            pairs = now.join(open_grams.select("gram", F.explode("hubs").alias("hub")), "gram").where("label <> hub.label")
+            if turn:  # one set stands for those of its n-gram that are joined already
+                pairs = pairs.groupBy("gram", "label", "hub").agg(F.min_by("set_id", chance("set_id", -1)).alias("set_id"))
+            pairs = pairs.select(
                 F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct()
             pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.set_id")).join(
                 sketches.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_link("x", "y", percent)).select("a", "b")
