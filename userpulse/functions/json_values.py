@@ -154,3 +154,10 @@ def record_problem(record: Column, columns: Column) -> Column:
     return (F.when(record.isNull() | integer_id(record).isNull(), "missing_id")
             .when(bad_type, "bad_type")
             .when(extra, "extra_field"))
+
+
+def comparable(text: Column) -> Column:
+    """A text that two JSON texts have in common exactly if their values are equal: keys in name
+    order, no white space, and whole numbers without a fraction. (Numbers in exponent form are
+    compared as doubles.)"""
+    return F.regexp_replace(F.to_json(F.parse_json(text)), r'("(?:[^"\\]|\\.)*+")|(?<=\d)\.0+(?![\dE])', "$1")
