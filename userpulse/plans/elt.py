@@ -302,3 +302,22 @@ def fetch_to_summary_run(spark: SparkSession, tables_dir: str, base_url: str, ru
     """`fetch_to_summary` for the entities configured in `tables_dir`; both summaries can be queried in `dataset`."""
     wh = Warehouse(spark, warehouse_dir(spark, warehouse))
     return fetch_to_summary(spark, wh, read_table(spark, tables_dir, "entity_sources"), base_url, run_date, run_id, dataset)
+
+
+def compact_tables(wh: Warehouse, sources: DataFrame) -> DataFrame:
+    """Merge the small files of every enabled entity's raw table, without changing a row: table_name,
+    rows, and the data files before and after."""
+    rows = []
+    for entity, raw_table in _enabled(sources):
+        before = wh.data_files(raw_table)
+        wh.compact(raw_table, entity)
+        rows.append((raw_table, wh.read(raw_table).count(), before, wh.data_files(raw_table)))
+    return wh.spark.createDataFrame(rows, "table_name string, rows bigint, files_before bigint, files_after bigint")
+
+
+def warehouse_compaction(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The daily run over the attempt log in `tables_dir`, and then its raw tables compacted."""
+    wh = _prepared(spark, tables_dir, warehouse)
+    sources = read_table(spark, tables_dir, "entity_sources")
+    run_elt(spark, wh, read_table(spark, tables_dir, "api_responses"), sources)
+    return compact_tables(wh, sources)
