@@ -17,7 +17,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -192,7 +191,8 @@ def split(texts: list[str], special: dict[str, int]) -> Iterator[list[str]]:
 def encode(texts: list[str], vocabulary: Vocabulary, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """All ids of all texts in one row, and how many each text has."""
     found = list(split(texts, vocabulary.special))
-    codes, distinct = pd.factorize(np.array([w for words in found for w in words], dtype=object))
+    numbered = pa.array([w for words in found for w in words], pa.string()).dictionary_encode()
+    codes, distinct = numbered.indices.to_numpy(), numbered.dictionary.to_pylist()
     words = [w.encode() for w in distinct]
     place = lexicon.find(words)
     new = np.flatnonzero(place < 0)

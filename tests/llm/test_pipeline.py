@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -12,5 +14,8 @@ def test_documents_of_many_languages_stay(spark):
     rows = [(i, text(lang), lang) for i, lang in enumerate([*parts] * 30)]
     df = spark.createDataFrame([*rows, (100, " ".join(map(text, parts)), "aa"), (101, "12 !", "aa"), (102, None, "aa")],
                                "doc_id long, text string, lang string")
-    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, df, "").collect()}
-    assert kept == {*range(90), 100}
+    found = corpus_pipeline.known_language(spark, df.withColumn("score", F.lit("own")), "")
+    assert {(r.doc_id, r.score) for r in found.collect()} == {(i, "own") for i in (*range(90), 100)}
+    unknown = corpus_pipeline.known_language(spark, df.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in unknown.collect()} == {*range(90), 100}
+    assert corpus_pipeline.known_language(spark, df.limit(0), "").count() == 0
