@@ -16,10 +16,13 @@ from llm.storage import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in learned languages, however many they mix; texts without letters go."""
+    """Documents in learned languages, however many they mix; texts without letters go. Where no
+    document has a language to learn from, all others stay."""
     model = language_mixture.learn_languages(docs.where(~queries.held_out()))
-    told = language_mixture.identify_languages(docs, model)
-    return told.where("lang_pred <> 'und'").select(docs.columns)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = language_mixture.identify_languages(docs.select("text", F.struct("*").alias("row")), model)
+    return told.where("lang_pred <> 'und'").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
