@@ -25,6 +25,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -43,7 +44,7 @@ BLOCK = 512  # places between two entries of a directory
 FILE_IDS = 1 << 22  # a file is closed once it has so many ids
 RUN_IDS = 1 << 20  # ids decoded at once
 RUN_CHARS = 1_000_000  # characters encoded at once
-KNOWN_WORDS = 1 << 19  # words whose ids a task remembers
+KNOWN_WORDS = 1 << 20  # words whose ids a Python process remembers, from one task to the next
 _SPACE, _LETTER, _NUMBER = r"\t-\r \x85\xA0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
 #: Splits a text of characters up to U+00FF as `byte_pairs.SPLIT` does, in half the time.
 LATIN = re.compile(rf" ?[{_LETTER}]+| ?[{_NUMBER}]+|'(?:[stmd]|re|ve|ll)| ?[^{_SPACE}{_LETTER}{_NUMBER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -134,10 +135,11 @@ class TokenFile:
         first, last = a * width // 8, -(-b * width // 8)
         data = np.frombuffer(self.file.read_at(last - first, at + first) + bytes(8), np.uint8)
         bit = np.arange(a, b) * width - first * 8
-        byte, found = bit >> 3, np.zeros(b - a, np.uint64)
+        number = np.uint32 if width < 26 else np.uint64  # a chunk may begin at any of a byte's bits
+        byte, found = bit >> 3, np.zeros(b - a, number)
         for k in range((width + 14) // 8):
-            found |= data[byte + k].astype(np.uint64) << np.uint64(8 * k)
-        return (found >> (bit & 7).astype(np.uint64) & np.uint64((1 << width) - 1)).astype(np.uint32)
+            found |= data[byte + k].astype(number) << number(8 * k)
+        return (found >> (bit & 7).astype(number) & number((1 << width) - 1)).astype(np.uint32)
 
     def ids(self, a: int, b: int) -> np.ndarray:
         """The ids from place a up to b, not included, as unsigned 32-bit integers."""
@@ -170,19 +172,30 @@ def _words(text: str, special: dict[str, int]) -> list[str]:
 
 
 class WordIds(dict):
-    """Word to its number in `table`; a word met for the first time gets the next number."""
+    """Every word's number; a word met for the first time gets the next one. `starts` and `flat` hold
+    the ids of the words by number."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.new = tokenizer, []
-        self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = {x.content: i for i, x in self.tokenizer.get_added_tokens_decoder().items()}
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.new, self.starts, self.flat = [], np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
         self.new.append(word)
         return number
 
-    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, given as words, in one row, and how many each text has."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one row, and how many each text has."""
+        if len(self) > KNOWN_WORDS:
+            self.forget()
+        texts = [_words(text, self.special) for text in texts]
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64)
         if self.new:
             found = self.tokenizer.encode(self.new, is_pretokenized=True, add_special_tokens=False)
@@ -197,6 +210,12 @@ class WordIds(dict):
         return self.flat[places], np.diff(np.concatenate([[0], ends])[words])
 
 
+@lru_cache(maxsize=1)
+def known_words(tokenizer_json: str) -> WordIds:
+    """The words that this process knows, with their ids."""
+    return WordIds(tokenizer_json)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
     """doc_ids and texts of about RUN_CHARS characters at a time; a null text is empty."""
     ids, texts, size = [], [], 0
@@ -215,12 +234,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None],
 def _writer(tokenizer_json: str, end_id: int, folder: str):
     """Arrow batches of (doc_id, text) to files; a row for each: part, number, path, docs, ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        special = {x.content: i for i, x in tokenizer.get_added_tokens_decoder().items()}
+        words = known_words(tokenizer_json)
         system, at = fs.FileSystem.from_uri(folder)
-        part, number, words = TaskContext.get().partitionId(), 0, WordIds(tokenizer)
+        part, number = TaskContext.get().partitionId(), 0
         docs, sizes, ids = [], [], []
 
         def close() -> pa.RecordBatch:
@@ -231,9 +247,7 @@ def _writer(tokenizer_json: str, end_id: int, folder: str):
                                                 "docs": len(docs), "ids": sum(map(len, ids))}])
 
         for doc_ids, texts in _runs(batches):
-            if len(words) > KNOWN_WORDS:
-                words = WordIds(tokenizer)
-            found, n = words.encode([_words(text, special) for text in texts])
+            found, n = words.encode(texts)
             ids.append(np.insert(found, np.cumsum(n), end_id))
             sizes.append(n + 1)
             docs += doc_ids
