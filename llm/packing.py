@@ -11,39 +11,54 @@ from pyspark.sql import functions as F
 
 CAPACITIES = (512, 1024, 2048, 4096)
 OVERHEAD = 16  # what a sequence costs besides its slots, in slots
+ATTENTION = 12 * 2048  # length at which causal attention costs as much as all else: twelve times the model's width
 GROUP = 20_000  # documents packed together, about
 
 
-def pack(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES, overhead: int = OVERHEAD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sequence_cost(capacity: int) -> float:
+    """What training on one sequence costs, in slots: attention grows with the square of its length."""
+    return OVERHEAD + capacity + capacity * capacity / ATTENTION
+
+
+def pack(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(bin, offset) of each piece, and each bin's capacity.
 
     Longest first, a piece goes to the open bin that it leaves with the least room. If none
     has room, a bin opens with the capacity that costs least for each slot it can be
-    expected to fill: the piece, and of the rest as much as pieces still to come hold.
+    expected to fill: the piece, and what the largest pieces still to come that fit take of
+    the rest, if open bins have no room for them. So a short bin opens where short pieces
+    will fill it, and a long one where only several long pieces do.
     At the end every bin shrinks to the smallest capacity that holds its contents.
     """
     capacities = tuple(sorted(capacities))
     order = np.argsort(-lengths, kind="stable")
-    to_come = int(lengths.sum())
+    rising = lengths[order[::-1]]  # the pieces still to come are always the first of these
+    held = np.concatenate([[0], np.cumsum(rising)]).tolist()
+    rising = rising.tolist()
+    open_room = 0
     where, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     used: list[int] = []
     room: list[int] = []  # the distinct amounts of room, sorted
     bins: dict[int, list[int]] = {}
     shortest = int(lengths.min()) if len(lengths) else 0
 
-    for i in order.tolist():
+    for done, i in enumerate(order.tolist(), 1):
         size = int(lengths[i])
-        to_come -= size
         at = bisect.bisect_left(room, size)
         if at < len(room):
             left = room[at]
+            open_room -= left
             b = bins[left].pop()
             if not bins[left]:
                 del bins[left], room[at]
         else:
             def cost(c: int) -> float:
-                rest = c - size
-                return (c + overhead) / (size + (min(rest, to_come) if rest >= shortest else 0))
+                rest, last = c - size, min(bisect.bisect_right(rising, c - size), len(rising) - done)
+                unclaimed = max(0, held[last] - open_room)
+                while last:
+                    rest -= rising[last - 1]
+                    last = min(bisect.bisect_right(rising, rest), last - 1)
+                return sequence_cost(c) / (size + min(c - size - rest, unclaimed))
             left = min((c for c in capacities if c >= size), key=cost)
             b = len(used)
             used.append(0)
@@ -51,6 +66,7 @@ def pack(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES, overhead
         used[b] += size
         left -= size
         if left >= shortest:
+            open_room += left
             if left not in bins:
                 bisect.insort(room, left)
             bins.setdefault(left, []).append(b)
@@ -70,10 +86,11 @@ def pack_documents(docs: DataFrame, length: Column, capacities: tuple[int, ...]
     largest = max(capacities)
     sized = docs.select(F.col("doc_id"), length.cast("long").alias("n")).where("n > 0")
     groups = groups or max(1, sized.count() // GROUP)
-    pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / largest).cast("int")))).select(
+    copies = sized.groupBy("doc_id", "n").count().withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
+    pieces = copies.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / largest).cast("int")))).select(
         "doc_id", "piece", (F.col("piece") * F.lit(largest).cast("long")).alias("start"),
         F.least(F.lit(largest).cast("long"), F.col("n") - F.col("piece") * largest).alias("length"),
-        F.pmod(F.xxhash64("doc_id", "n", "piece"), F.lit(groups)).alias("group"))
+        F.pmod(F.xxhash64("doc_id", "n", "piece", "copy"), F.lit(groups)).alias("group"))
 
     def one(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["doc_id", "piece"], ignore_index=True)

@@ -77,12 +77,15 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def mask_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """`docs` with every reported span overwritten by asterisks, so that positions stay.
 
-    Rows are matched by doc_id: rows that share one are masked where any of them has a find.
+    Finds are matched by doc_id and text, so rows that share only one of them keep apart.
+    Rows without doc_id are masked too, and null texts stay null.
     """
-    found = (find_secrets(docs, reach).where("size(spans) > 0 and doc_id is not null").groupBy("doc_id")
-             .agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("_spans")).withColumnRenamed("doc_id", "_id"))
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
-    masked = F.aggregate("_spans", F.col("text"), lambda text, s: F.overlay(
+    key = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc_id")
+    found = (find_secrets(docs.select(key, "text"), reach).where("size(spans) > 0").groupBy("doc_id")
+             .agg(F.first("spans").alias("spans")).select(F.col("doc_id.doc_id").alias("id"), F.col("doc_id.text").alias("text_key"), "spans"))
+    joined = docs.select(F.struct("*").alias("row")).join(
+        found, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_key")), "left")
+    masked = F.aggregate("spans", F.col("row.text"), lambda text, s: F.overlay(
         text, F.repeat(F.lit("*"), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
-    return joined.select(*[F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col("text")).alias("text") if c == "text"
-                           else F.col(f"`{c}`") for c in docs.columns])
+    return joined.select(*[F.when(F.col("spans").isNotNull(), masked).otherwise(F.col("row.text")).alias("text") if c == "text"
+                           else F.col(f"row.`{c}`") for c in docs.columns])

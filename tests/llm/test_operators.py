@@ -98,6 +98,28 @@ def test_phrases_of_several_documents_are_no_passage(spark):
     assert found[len(parts) + 1].removed_words > 50  # one document holds it as a whole
 
 
+def test_rows_that_share_an_id_keep_their_own_finds(spark):
+    passage, other = (prose(random.Random(i), 80) for i in (11, 12))
+    df = spark.createDataFrame([(1, passage, 7), (2, f"{other} {passage}", 8), (2, other, 9)], "doc_id long, text string, found int")
+    df = df.select("*", *[F.lit("own").alias(c) for c in ("removed_words", "cut", "_id", "rest", "row", "spans", "text_key")])
+    rows = sorted(repeated_passages.remove_repeated_passages(df).collect(), key=lambda r: r.found)
+    assert [r.removed_words > 0 for r in rows] == [False, True, False] and rows[2].text == other and rows[1].text.startswith(other[:200])
+    assert all(r.cut == r._id == r.rest == r.text_key == "own" for r in rows)
+    secret = spark.createDataFrame([(1, "password=abcdef"), (1, "A clean text."), (None, "password=abcdef"), (None, None)],
+                                   "doc_id long, text string")  # made up for the test
+    masked = secrets.mask_secrets(secret.select("*", *[F.lit("own").alias(c) for c in ("_id", "id", "spans", "row", "text_key")])).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in masked) == [(0, ""), (0, "*" * 15), (1, "*" * 15), (1, "A clean text.")]
+    assert all(r._id == r.id == r.spans == r.row == r.text_key == "own" for r in masked)
+
+
+def test_chunks_end_where_the_text_says():
+    import pyarrow as pa
+    text = prose(random.Random(9), 3000)
+    (_, start, end, _), = repeated_passages.chunks(pa.array([text, "too short"]), 25)
+    sizes = Counter(len(text.encode()[a:b].split()) for a, b in zip(start, end))
+    assert min(sizes) == 25 and len(sizes) > 3 and sum(n * k for n, k in sizes.items()) < 28 * sum(sizes.values())
+
+
 def test_cuts_move_with_the_text():
     import pyarrow as pa
     text = prose(random.Random(5), 400)
@@ -278,6 +300,37 @@ def test_packing(spark):
     assert packing.pack_documents(df.limit(0), F.col("n")).count() == 0
 
 
+def test_sequence_lengths_are_chosen_jointly():
+    rng = np.random.default_rng(6)
+    cost = lambda lengths, capacities: sum(map(packing.sequence_cost, packing.pack(lengths, capacities)[2].tolist()))
+    for lengths in (np.minimum(4096, rng.lognormal(5.5, 1, 5000).astype(int) + 1), rng.integers(290, 310, 2000), rng.integers(1, 900, 5000)):
+        single = [cost(lengths, (c,)) for c in packing.CAPACITIES if c >= lengths.max()]
+        assert cost(lengths, packing.CAPACITIES) <= 1.001 * min(single)
+    assert len(set(packing.pack(np.array([4000, 400, 300, 300, 300]), packing.CAPACITIES)[2])) > 1
+
+
+def test_packing_costs_little_more_than_the_best_there_is():
+    capacities = (512, 1024, 2048)
+
+    def best(left, bins):
+        if not left:
+            return sum(packing.sequence_cost(min(c for c in capacities if c >= b)) for b in bins)
+        return min(best(left[1:], [*bins[:i], b + left[0], *bins[i + 1:]])
+                   for i, b in enumerate([*bins, 0]) if b + left[0] <= capacities[-1])
+
+    rng, ratios = random.Random(3), []
+    for _ in range(60):
+        lengths = [rng.randrange(50, 1100) for _ in range(6)]
+        ratios.append(sum(map(packing.sequence_cost, packing.pack(np.array(lengths), capacities)[2].tolist())) / best(lengths, []))
+    assert min(ratios) > 0.999 and np.mean(ratios) < 1.1 and max(ratios) < 1.5, (np.mean(ratios), max(ratios))
+
+
+def test_equal_rows_are_packed_each(spark):
+    df = spark.range(3000).select(F.lit(5).cast("long").alias("doc_id"), F.lit(100).alias("n"))
+    rows = packing.pack_documents(df, F.col("n"), groups=4).collect()
+    assert len(rows) == 3000 and len({r.sequence.split("-")[0] for r in rows}) == 4
+
+
 def test_languages(spark):
     rng = random.Random(8)
     parts = {"aa": ["the", "ing", "and", "tion"], "bb": ["der", "sch", "ung", "ein"], "cc": ["que", "eau", "ment", "les"]}
