@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from userpulse.plans import elt, history, inferred_load, ingest, landing, models, summaries
+from userpulse.plans import elt, history, inferred_load, ingest, landing, models, salvage, summaries
 from userpulse.session import build_session
 from userpulse.streaming import jobs as streams
 
@@ -24,7 +24,7 @@ _HELPERS = {"attempts", "catalog", "judged", "landed_lines"}
 
 def job_table() -> dict:
     out = {}
-    for module in (summaries, ingest, history, inferred_load, landing, elt, models, streams):
+    for module in (summaries, ingest, history, inferred_load, landing, elt, salvage, models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

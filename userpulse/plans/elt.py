@@ -27,6 +27,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from userpulse.model import ENTITIES, RAW_TABLES
 from userpulse.operators import config, cursors, insights, records, responses, summary
@@ -101,17 +102,11 @@ def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sourc
         if entity in finished or entity not in loadable:
             continue
         recs = good.where(F.col("entity") == entity)
-        beside = {}
         if incremental:
             fresh = records.without_present(recs, {entity: wh.read(raw_table)})
             recs = stored(records.latest_versions(fresh, carried=("whole",)).select("entity", "latest.*"), f"{scratch}/new-{entity}")
-        if loadable[entity]:
-            beside["originals"] = recs.where(~F.col("whole")).select(
-                "entity", "run_date", F.col("batch_id").cast("string").alias("source"),
-                F.col("pos").cast("int").alias("pos"), F.to_json("value").alias("record"))
-        beside["pages"] = recs.groupBy("entity", "run_date", "batch_id").agg(F.count(F.lit(1)).alias("records"))
-        wh.append(raw_table, entity, records.as_table_rows(recs, schemas[entity]), run_id, beside=beside,
-                  before_commit=lambda e=entity: step(f"written:{e}"))
+        append_records(wh, raw_table, entity, recs, schemas[entity], run_id, odd=loadable[entity] > 0,
+                       before_commit=lambda e=entity: step(f"written:{e}"))
         step(f"appended:{entity}")
     cur = cursors.entity_cursors(judged).checkpoint()
     save_cursors(wh, cursors.run_cursors(judged), run_id)
@@ -121,6 +116,18 @@ def _run_elt(spark: SparkSession, wh: Warehouse, api_responses: DataFrame, sourc
     return run_report(spark, wh, judged, run_id, enabled, cur).checkpoint()
 
 
+def append_records(wh: Warehouse, raw_table: str, entity: str, recs: DataFrame, schema: T.StructType, run_id: str,
+                   odd: bool = True, before_commit: Callable[[], None] | None = None) -> None:
+    """Append records (entity, run_date, batch_id, pos, VARIANT `value`) to a raw table, with their pages
+    beside them, and the originals of those that the table can't keep `whole`, if there are `odd` ones."""
+    beside = {"pages": recs.groupBy("entity", "run_date", "batch_id").agg(F.count(F.lit(1)).alias("records"))}
+    if odd:
+        beside["originals"] = recs.where(~F.col("whole")).select(
+            "entity", "run_date", F.col("batch_id").cast("string").alias("source"),
+            F.col("pos").cast("int").alias("pos"), F.to_json("value").alias("record"))
+    wh.append(raw_table, entity, records.as_table_rows(recs, schema), run_id, beside=beside, before_commit=before_commit)
+
+
 def raw_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {e: wh.read(RAW_TABLES[e]) for e in ENTITIES}
 

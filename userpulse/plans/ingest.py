@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userpulse.model import ENTITIES, RAW_TABLES
-from userpulse.operators import audits, cursors, landing, records, responses
+from userpulse.operators import audits, cursors, landing, records, responses, trend
 from userpulse.plans.common import raw, warehouse_dir
 from userpulse.plans.state import CurrentStateStore
 from userpulse.sources import staging
@@ -107,6 +107,13 @@ def page_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.page_coverage(pages)
 
 
+def daily_activity_trend(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the dashboard's day-by-day trend table from the attempt log and return it."""
+    path = replace_table(trend.daily_activity_trend(attempts(spark, tables_dir), judged(spark, tables_dir)),
+                         f"{warehouse_dir(spark, warehouse)}/daily_activity_trend")
+    return spark.read.parquet(path)
+
+
 def freshness_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.freshness_sla_report(judged(spark, tables_dir))
 
