@@ -105,8 +105,7 @@ def vectors(found: list[Block], slots: dict[str, int]) -> np.ndarray:
                 at = slots[n] = _slot(n, PATH)
             out[i, at] = 1
         words = text.split(" ")
-        some = words if len(words) <= 64 else words[::len(words) // 64]  # evenly from the whole block
-        np.add.at(out[i], [PATH + hash_word(w) for w in some], 1 / len(some))
+        out[i, PATH:PATH + WORDS] = np.bincount([hash_word(w) for w in words], minlength=WORDS) / len(words)
         out[i, -4:] = linked, min(len(words), 100) / 50, text[-1] in ".!?…", 1
     return out
 

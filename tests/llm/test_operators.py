@@ -205,6 +205,14 @@ def test_pages(spark):
     assert page_text.extract_pages(df.limit(0)).count() == 0
 
 
+def test_every_word_of_a_block_counts():
+    words = ["word"] * 200  # made up
+    plain = page_text.vectors([(("p",), " ".join(words), False)], {})
+    for at in range(200):
+        other = [*words[:at], "x", *words[at + 1:]]
+        assert (page_text.vectors([(("p",), " ".join(other), False)], {}) != plain).any()
+
+
 def test_labeller_gradients():
     rng, net = np.random.default_rng(2), page_text.BlockLabeller(1)
     net.w = [w.astype(np.float64) for w in net.w]
