@@ -175,3 +175,39 @@ def test_landed_line_ids(spark, scale):
     got = {(r.path, r.landed_at, r.line_no): (r.id, r.userId)
            for r in L.landed_line_parse(spark, folder).collect()}
     assert got == expected
+
+
+# Made-up records for the test: whether their types alone tell that they have no problem.
+TYPED_RECORDS = [
+    ('{"id":1,"name":"a","age":30,"paid":1.25,"tags":["x",null],"home":{"city":"b"}}', True),
+    ('{"id":1,"name":null,"age":null}', True),
+    ('{"id":1,"paid":1.239}', True),
+    ('{"id":1,"tags":[1]}', True),
+    ('{"id":1,"age":3000000000}', False),
+    ('{"id":1,"age":"30"}', False),
+    ('{"id":null,"name":"a"}', False),
+    ('{"id":"1"}', False),
+    ('{"id":12345678901234567890}', False),
+    ('{"id":1,"more":2}', False),
+    ('{"id":1,"tags":["x"],"a>, name: STRING, b<":[1]}', False),
+    ('{"name":"a","home":{"id":1}}', False),
+    ('[{"id":1}]', False),
+]
+
+
+def test_types_of_records_spare_a_look_at_their_values(spark):
+    from pyspark.sql import functions as F
+
+    from userpulse.functions import json_values as J
+    schema = spark.createDataFrame([], "id long, name string, age int, paid decimal(18,2), tags array<string>, home struct<city: string>").schema
+    catalog = responses.entity_columns(spark, {"people": schema})
+    value, record = F.col("value"), J.as_object(F.col("value"))
+    told = spark.createDataFrame([(t,) for t, _ in TYPED_RECORDS], "text string").withColumn("value", F.parse_json("text")).join(catalog)
+    rows = {r.text: r for r in told.select(
+        "text", J.surely_fit(value, F.array("value"), F.col("columns"), F.col("fitting")).alias("fit"),
+        J.record_problem(record, F.col("columns")).alias("problem"),
+        J.keeps_record(schema, value).alias("kept"), J.keeps(schema, value).alias("looked_at")).collect()}
+    for text, fits in TYPED_RECORDS:
+        assert rows[text].fit == fits, text
+        assert not fits or rows[text].problem is None, text
+        assert rows[text].kept == rows[text].looked_at, text
