@@ -52,7 +52,7 @@ def parsed_lines(lines: DataFrame, catalog: DataFrame | None = None,
     columns = F.coalesce(F.col("columns"), F.create_map().cast("map<string,string>"))
     verdict = (F.when(F.col("_text") == "", F.lit(None).cast("string"))
                .when(F.col("record").isNull(), "malformed")
-               .when(J.surely_fit(F.col("value"), F.array("value"), columns, F.col("fitting")), "ok")
+               .when(J.surely_fit(F.col("value"), F.array("value"), columns, J.fitting_of(catalog)), "ok")
                .otherwise(F.coalesce(J.record_problem(F.col("record"), columns), F.lit("ok"))))
     return (out.join(F.broadcast(catalog), "entity", "left")
             .withColumn("verdict", verdict).drop("_text", "columns", "fitting"))
