@@ -291,6 +291,16 @@ def test_rare_words_and_pairs_count_in_domain_scores(spark):
             assert [r.corpus_loss, r.target_loss] == pytest.approx(list(losses(dict(rows + new)[r.doc_id].split(), corpus, target)))
 
 
+def test_counts_of_pairs_take_few_bytes(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(1000))) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    models = domain_scores.learn_models(df, df.where("doc_id < 20").select(F.col("doc_id").cast("int")))
+    held = models.counts.agg(F.sum(F.length("keys") + F.length("counts"))).first()[0]
+    pairs = len({p for _, t in rows for p in zip([None, *t.split()], t.split())})
+    assert held < 8 * pairs  # less than a 64-bit number for each pair and all of its counts
+
+
 def test_packing(spark):
     lengths = [0, None, 1, 512, 513, 4096, 4097, 20_000, *[random.Random(6).randrange(1, 900) for _ in range(500)]]
     df = spark.createDataFrame([(i, n, 0) for i, n in enumerate(lengths)], "doc_id long, n int, piece int")
