@@ -120,28 +120,33 @@ def _by_fragment(keys: np.ndarray, fragments: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _told(docs: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, Broadcast]:
-    """Each text, whether it belongs to the target, and a slot; and a filter of the target's ids, for `_once`.
+    """Rows for `_once`: texts with the slots of their ids; and filters of the slots with target ids, and with both kinds.
 
-    Only texts that the filter lets through are joined. They come twice: joined, with slot -1, and as they were.
+    Slots with one kind of ids tell it without a join. Texts in the others come twice: joined, with slot -1, and as they were.
     """
     picked = target_ids.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("_id")).where("_id is not null").distinct()
-    bits = docs.sparkSession.sparkContext.broadcast(filter_bits(slot_of("_id", FILTER_BITS), picked, FILTER_BITS))
+    others = docs.select("doc_id").join(picked, F.col("doc_id") == F.col("_id"), "anti")
+    targets = filter_bits(slot_of("_id", FILTER_BITS), picked, FILTER_BITS)
+    filters = docs.sparkSession.sparkContext.broadcast((targets, targets & filter_bits(slot_of("doc_id", FILTER_BITS), others, FILTER_BITS)))
 
     @F.pandas_udf("boolean")
-    def may_be_target(slots: pd.Series) -> pd.Series:
-        return pd.Series(has_slot(bits.value, slots.to_numpy()))
+    def in_mixed_slot(slots: pd.Series) -> pd.Series:
+        return pd.Series(has_slot(filters.value[1], slots.to_numpy()))
 
     slot = slot_of("doc_id", FILTER_BITS)
-    joined = docs.select("doc_id", "text").where(may_be_target(slot)).join(picked, F.col("doc_id") == F.col("_id"), "left")
+    joined = docs.select("doc_id", "text").where(in_mixed_slot(slot)).join(picked, F.col("doc_id") == F.col("_id"), "left")
     return docs.select("text", F.lit(False).alias("target"), slot.alias("slot")).union(
-        joined.select("text", F.col("_id").isNotNull(), F.lit(-1).cast("long"))), bits
+        joined.select("text", F.col("_id").isNotNull(), F.lit(-1).cast("long"))), filters
 
 
-def _once(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows of `_told` without those that come joined too."""
+def _once(batches: Iterator[pa.RecordBatch], filters: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Each text once, and whether it belongs to the target."""
     for batch in batches:
-        slots = batch.column(2).to_numpy()
-        yield batch.filter(pa.array((slots < 0) | ~has_slot(bits, np.maximum(slots, 0))))
+        slots, joined = batch.column(2).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+        at, done = np.maximum(slots, 0), slots < 0
+        target = np.where(done, joined, has_slot(filters[0], at))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(target)], ["text", "target"]).filter(
+            pa.array(done | ~has_slot(filters[1], at)))
 
 
 def learn_models(docs: DataFrame, target_ids: DataFrame, listed: int = LISTED, listed_words: int = LISTED_WORDS) -> Models:
@@ -152,10 +157,10 @@ def learn_models(docs: DataFrame, target_ids: DataFrame, listed: int = LISTED, l
     dealt out; scores don't depend on them.
     """
     spark = long_texts(docs.sparkSession)
-    told, bits = _told(docs, target_ids)
+    told, filters = _told(docs, target_ids)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for target, hashes, row in _gathered(_once(batches, bits.value), listed):
+        for target, hashes, row in _gathered(_once(batches, filters.value), listed):
             found, where = np.unique(hashes, return_inverse=True)
             counts = [np.bincount(where[f], minlength=len(found)) for f in _flags(target, row)]
             yield pa.RecordBatch.from_arrays([*map(pa.array, (found, *counts))], ["word", *COUNTS])
@@ -176,7 +181,7 @@ def learn_models(docs: DataFrame, target_ids: DataFrame, listed: int = LISTED, l
     shared, fragments = spark.sparkContext.broadcast(vocabulary), 2 * parts(spark)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for target, hashes, row in _gathered(_once(batches, bits.value), listed):
+        for target, hashes, row in _gathered(_once(batches, filters.value), listed):
             code = shared.value.encode(hashes)
             found, where = np.unique(shared.value.keys(code, np.diff(row, prepend=-1) != 0), return_inverse=True)
             pair, single, rare = where[:len(code)], where[len(code):], code < 0

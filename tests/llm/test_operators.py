@@ -301,6 +301,15 @@ def test_counts_of_pairs_take_few_bytes(spark):
     assert held < 8 * pairs  # less than a 64-bit number for each pair and all of its counts
 
 
+def test_target_texts_are_told_apart_in_shared_slots(spark, monkeypatch):
+    df = spark.createDataFrame([*[(i, str(i)) for i in range(40)], (3, "3"), (None, "none")], "doc_id long, text string")
+    for bits in (16, 1 << 20):
+        monkeypatch.setattr(domain_scores, "FILTER_BITS", bits)
+        told, filters = domain_scores._told(df, df.where("doc_id < 9").union(df.limit(1)))
+        found = told.mapInArrow(lambda batches: domain_scores._once(batches, filters.value), "text string, target boolean").collect()
+        assert sorted(map(tuple, found)) == sorted((r.text, r.doc_id is not None and r.doc_id < 9) for r in df.collect())
+
+
 def test_packing(spark):
     lengths = [0, None, 1, 512, 513, 4096, 4097, 20_000, *[random.Random(6).randrange(1, 900) for _ in range(500)]]
     df = spark.createDataFrame([(i, n, 0) for i, n in enumerate(lengths)], "doc_id long, n int, piece int")
