@@ -35,12 +35,13 @@ def clean_line(line: Column) -> Column:
 
 
 def parsed_lines(lines: DataFrame, catalog: DataFrame | None = None,
-                 keep_blank: bool = False) -> DataFrame:
+                 keep_blank: bool = False, spread: bool = True) -> DataFrame:
     """Non-blank lines with entity, the parsed `value` (VARIANT), `record` (the object's
     fields, null unless one JSON object) and, given a catalog, `verdict`.
 
-    With `keep_blank`, blank lines stay too, flagged by `blank` (their verdict is null)."""
-    cleaned = (lines if lines.isStreaming else spread_for_cpu(lines)).withColumn(
+    With `keep_blank`, blank lines stay too, flagged by `blank` (their verdict is null). Without `spread`,
+    lines are parsed in the partitions that they come in."""
+    cleaned = (spread_for_cpu(lines) if spread and not lines.isStreaming else lines).withColumn(
         "_text", clean_line(F.col("line")))
     cleaned = (cleaned.withColumn("blank", F.col("_text") == "") if keep_blank
                else cleaned.where(F.col("_text") != ""))
